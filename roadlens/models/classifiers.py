@@ -210,19 +210,18 @@ def fit_boosting(
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit_one(k: int):
-        return GBTClassifier(
+        gbt = GBTClassifier(
             featuresCol=_FEATURES,
             labelCol=f"__y{k}",
             predictionCol="",
-            rawPredictionCol="",
-            probabilityCol=f"__p{k}",
             maxIter=boosting.rounds,
             maxDepth=boosting.max_depth,
             stepSize=boosting.step_size,
             maxBins=boosting.max_bins,
             subsamplingRate=boosting.subsample,
             seed=boosting.seed,
-        ).fit(data)
+        )
+        return gbt.setRawPredictionCol("").setProbabilityCol(f"__p{k}").fit(data)
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, boosting.parallelism)) as pool:
