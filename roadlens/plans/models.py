@@ -6,51 +6,23 @@ were fitted on, so one fit serves every query over the same tables.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.models import prep
-from roadlens.models.classifiers import (
-    Fitted,
-    LabelModel,
-    fit_archetype,
-    fit_style,
-    fit_surface,
-    split_labelled,
-)
+from roadlens.models.classifiers import Fitted, LabelModel, fit_archetype, fit_style, fit_surface
+from roadlens.models.store import fit_once, input_digest
 from roadlens.operators import features as fe
 from roadlens.schema import GROUP_KEYS, KEY_COLUMNS, TELEMETRY_COLUMNS
-from roadlens.sources.lake import Lake, table_exists
-from roadlens.sources.telemetry import read_telemetry
-
-
-def input_digest(spark: SparkSession, data_dir: str) -> str:
-    """Short digest of the input location and its files' sizes and times."""
-    files = sorted(read_telemetry(spark, data_dir).inputFiles())
-    parts = [data_dir]
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for f in files:
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            st = path.getFileSystem(conf).getFileStatus(path)
-            parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
-    except Exception:
-        parts.extend(files)
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+from roadlens.sources.lake import Lake
+from roadlens.sources.telemetry import read_telemetry, table_path
 
 
 def _cached(spark: SparkSession, data_dir: str, name: str, data: DataFrame, fit, label: str, keys: list[str]) -> Fitted:
-    path = Lake.from_session(spark).model(f"{name}-{input_digest(spark, data_dir)}")
-    if table_exists(spark, f"{path}/labels"):
-        model = LabelModel.load(spark, path)
-        train, holdout = split_labelled(data, label, keys)
-        return Fitted(model, train, holdout)
-    fitted = fit(data)
-    fitted.model.save(path)
-    return fitted
+    telemetry = table_path(data_dir, "telemetry")
+    digest = input_digest(spark, read_telemetry(spark, data_dir), telemetry)
+    path = Lake.from_session(spark).child("model-cache").model(f"{name}-{digest}")
+    return fit_once(spark, path, data, fit, label, keys)
 
 
 def vehicle_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,12 @@ def read_telemetry_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV with column types inferred from the contents (one extra pass)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", True)
+        .option("recursiveFileLookup", True)
+        .csv(path)
+    )
 
 
 def _csv_safe(df: DataFrame) -> DataFrame:
