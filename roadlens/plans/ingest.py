@@ -10,8 +10,9 @@ from roadlens.operators import merge
 from roadlens.operators.refresh import refresh_feature_table, write_feature_table
 from roadlens.plans.common import lake_for, written
 from roadlens.schema import TELEMETRY_COLUMNS, VEHICLE_FEATURE_COLUMNS
-from roadlens.sources.telemetry import read_feed, read_table, read_telemetry
+from roadlens.sources.telemetry import read_csv_typed, read_feed, read_table, read_telemetry, write_csv
 from roadlens.sources.uploads import validate_lines
+from roadlens.streaming.feed import feed_lateness
 
 
 def csv_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +42,15 @@ def vehicle_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     touched = written(spark, merge.changed_vehicles(telemetry, feed), lake.table("touched_vehicles"))
     refresh_feature_table(spark, table, merged, touched, lake.table("vehicle_features_staging"))
     return spark.read.parquet(table).select(*VEHICLE_FEATURE_COLUMNS)
+
+
+def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the feature table as a headered CSV folder (overwriting) and read it back typed."""
+    feats = fe.vehicle_features(read_telemetry(spark, data_dir))
+    path = lake_for(spark, "sink_csv").table("vehicle_features_csv")
+    write_csv(feats, path)
+    return read_csv_typed(spark, path, feats.schema)
+
+
+def feed_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_lateness(read_feed(spark, data_dir))
