@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.numeric import zero_if_missing
-from roadlens.operators.features import SAMPLE_ORDER
+from roadlens.operators.features import SAMPLE_ORDER, time_bucket
 from roadlens.schema import ARCHETYPE_INPUTS, GROUP_KEYS, KEY_COLUMNS, LABEL_COLUMNS, STYLE_INPUTS, TELEMETRY_COLUMNS
-from roadlens.settings import DEFAULT_SPLIT, SplitSettings
+from roadlens.settings import DEFAULT_SPLIT, DEFAULT_TIME_BUCKET_SECONDS, SplitSettings
 
 
 def feature_matrix(features: DataFrame, inputs: list[str] | None = None, label: str = "archetype") -> DataFrame:
@@ -87,7 +87,7 @@ def standardize(df: DataFrame, inputs: list[str] | None = None) -> DataFrame:
     )
 
 
-def first_rows_in_key_order(df: DataFrame, n: int = 50_000, bucket: str = "hour") -> DataFrame:
+def first_rows_in_key_order(df: DataFrame, n: int = 50_000, bucket_seconds: int = DEFAULT_TIME_BUCKET_SECONDS) -> DataFrame:
     """The first ``n`` rows ordered by vehicle_id, then timestamp (NULL first), with position 1..n.
 
     A plain ``orderBy().limit(n)`` makes every input partition send up to ``n`` rows to
@@ -101,6 +101,7 @@ def first_rows_in_key_order(df: DataFrame, n: int = 50_000, bucket: str = "hour"
     upto = Window.orderBy(*key_order).rowsBetween(Window.unboundedPreceding, -1)
     head = head.withColumn("before", F.coalesce(F.sum("n").over(upto), F.lit(0))).where(F.col("before") < n)
     chosen = head.collect()  # at most n small rows: (vehicle_id, n, before)
+    chosen.sort(key=lambda r: (r["vehicle_id"] is not None, r["vehicle_id"] or ""))
     if not chosen:
         return df.select(F.lit(1).alias("position"), *df.columns).limit(0)
     boundary = chosen[-1]
@@ -112,7 +113,7 @@ def first_rows_in_key_order(df: DataFrame, n: int = 50_000, bucket: str = "hour"
     if boundary["n"] > remaining:
         # Cut inside the boundary vehicle: find the hour that holds its remaining-th row.
         hours = (
-            parts.groupBy(F.date_trunc(bucket, "timestamp").alias("h"))
+            parts.groupBy(time_bucket(bucket_seconds).alias("h"))
             .agg(F.count(F.lit(1)).alias("n"))
             .withColumn(
                 "before",
@@ -124,7 +125,7 @@ def first_rows_in_key_order(df: DataFrame, n: int = 50_000, bucket: str = "hour"
             .where(F.col("before") < remaining)
         )
         last_hour = hours.orderBy(F.col("h").desc_nulls_last()).limit(1).collect()[0]["h"]
-        bucket_col = F.date_trunc(bucket, "timestamp")
+        bucket_col = time_bucket(bucket_seconds)
         if last_hour is None:
             parts = parts.where(F.col("timestamp").isNull())
         else:

@@ -16,6 +16,8 @@ spread over as many tasks as it has buckets and the big data crosses the network
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from roadlens.schema import (
     TRIP_MEASURES,
     VEHICLE_FEATURE_COLUMNS,
 )
-from roadlens.settings import DEFAULT_THRESHOLDS, Thresholds
+from roadlens.settings import DEFAULT_THRESHOLDS, DEFAULT_TIME_BUCKET_SECONDS, Thresholds
 
 # Order of a vehicle's samples: time first (NULL first), then the sample values, so
 # that samples sharing a timestamp still get one reproducible order.
@@ -66,21 +68,29 @@ def with_date(df: DataFrame) -> DataFrame:
     return df.withColumn("date", F.to_date(F.col("timestamp")))
 
 
-def with_jerk(df: DataFrame, bucket: str = "hour", out: str = "jerk") -> DataFrame:
+_EPOCH = datetime(1970, 1, 1)
+
+
+def time_bucket(seconds: int = DEFAULT_TIME_BUCKET_SECONDS, column: str = "timestamp") -> Column:
+    """Whole ``seconds``-long periods since 1970 of a zone-less timestamp (NULL stays NULL)."""
+    elapsed = F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(column))
+    return F.floor(elapsed / F.lit(seconds))
+
+
+def with_jerk(df: DataFrame, bucket_seconds: int = DEFAULT_TIME_BUCKET_SECONDS, out: str = "jerk") -> DataFrame:
     """Add ``out`` = acceleration minus the vehicle's previous acceleration in time order.
 
     NULL on a vehicle's first sample or when either value is NULL; NaN propagates.
-    ``bucket`` is a ``date_trunc`` unit that bounds how much of one vehicle's history
-    a single task sorts.
+    ``bucket_seconds`` bounds how much of one vehicle's history a single task sorts.
     """
     cols = df.columns
-    b = df.withColumn("_bucket", F.date_trunc(bucket, F.col("timestamp")))
-    order_key = F.struct(*[F.col(c) for c in SAMPLE_ORDER])
+    b = df.withColumn("_bucket", time_bucket(bucket_seconds))
 
-    # Last sample of each non-empty (vehicle, bucket); partial aggregation keeps
-    # this cheap however many samples a bucket holds.
+    # Last acceleration of each non-empty (vehicle, bucket) in sample order: the
+    # largest (timestamp, acceleration) pair, the same row the window below puts last.
+    # Partial aggregation keeps this cheap however many samples a bucket holds.
     last = b.groupBy("vehicle_id", "_bucket").agg(
-        F.max_by("acceleration", order_key).alias("acceleration")
+        F.max_by("acceleration", F.struct("timestamp", "acceleration")).alias("acceleration")
     )
     # Carry it into the vehicle's next non-empty bucket.  This window holds one row
     # per bucket, so its size is bounded by the vehicle's time span, not its volume.
@@ -147,7 +157,7 @@ def trip_features(
     df: DataFrame,
     th: Thresholds = DEFAULT_THRESHOLDS,
     keys: list[str] | None = None,
-    bucket: str = "hour",
+    bucket_seconds: int = DEFAULT_TIME_BUCKET_SECONDS,
 ) -> DataFrame:
     """Sixteen driving measures per (vehicle_id, archetype, road_surface, driving_style).
 
@@ -155,7 +165,7 @@ def trip_features(
     values).  Jerk runs over each vehicle's whole history before grouping.
     """
     keys = keys or GROUP_KEYS
-    return with_jerk(df, bucket=bucket).groupBy(*keys).agg(*_trip_measure_exprs(th))
+    return with_jerk(df, bucket_seconds).groupBy(*keys).agg(*_trip_measure_exprs(th))
 
 
 def event_features(df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -170,7 +180,7 @@ def event_rates(df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame
     return event_features(df, th).select("vehicle_id", "hard_brake_rate", "harsh_accel_rate", "high_vib_rate")
 
 
-def vehicle_features(df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS, bucket: str = "hour") -> DataFrame:
+def vehicle_features(df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS, bucket_seconds: int = DEFAULT_TIME_BUCKET_SECONDS) -> DataFrame:
     """The 27-column feature table: trip features plus the vehicle's event features.
 
     Planned as one scan: event counts are summed per label group inside the trip
@@ -178,7 +188,7 @@ def vehicle_features(df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS, bucket:
     rows.  That equals a left join of trip features with per-vehicle event features,
     including NULL event columns for the NULL-id group.
     """
-    per_group = with_jerk(df, bucket=bucket).groupBy(*GROUP_KEYS).agg(
+    per_group = with_jerk(df, bucket_seconds).groupBy(*GROUP_KEYS).agg(
         *_trip_measure_exprs(th), *_event_sum_exprs(th)
     )
     vehicle = Window.partitionBy("vehicle_id")
@@ -191,10 +201,10 @@ def vehicle_features(df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS, bucket:
 
 
 def vehicle_features_by_join(
-    df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS, bucket: str = "hour"
+    df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS, bucket_seconds: int = DEFAULT_TIME_BUCKET_SECONDS
 ) -> DataFrame:
     """Same table as ``vehicle_features``, built as trip features left-joined to event features."""
-    trips = trip_features(df, th, bucket=bucket)
+    trips = trip_features(df, th, bucket_seconds=bucket_seconds)
     events = event_features(df, th)
     return trips.join(events, "vehicle_id", "left").select(*VEHICLE_FEATURE_COLUMNS)
 

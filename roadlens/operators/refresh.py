@@ -27,6 +27,7 @@ def write_feature_table(features: DataFrame, path: str, buckets: int = DEFAULT_V
     (
         features.select(*VEHICLE_FEATURE_COLUMNS)
         .withColumn("vehicle_bucket", vehicle_bucket(buckets))
+        .hint("rebalance", "vehicle_bucket")
         .write.mode("overwrite")
         .partitionBy("vehicle_bucket")
         .parquet(path)
@@ -67,6 +68,7 @@ def refresh_feature_table(
     new = refreshed_rows(old, merged_telemetry, touched.select("vehicle_id"), th)
     (
         new.withColumn("vehicle_bucket", vehicle_bucket(buckets))
+        .hint("rebalance", "vehicle_bucket")
         .write.mode("overwrite")
         .partitionBy("vehicle_bucket")
         .parquet(staging)

@@ -65,10 +65,12 @@ class Lake:
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a Parquet table folder; only the listed partitions are replaced when
     ``partition_by`` is given and dynamic partition overwrite is on."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # Rebalance on the partition columns first, so each partition value is written by
+        # a few tasks (AQE splits large ones) rather than by every task.
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
