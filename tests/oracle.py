@@ -69,8 +69,12 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
-def assert_same_rows(spark_rows, duck_rows, digits: int = 9, label: str = ""):
-    """Multiset equality; floats equal within 10**-digits (relative or absolute)."""
+def assert_same_rows(spark_rows, duck_rows, digits: int = 9, label: str = "", rounding_unit: float = 0.0):
+    """Multiset equality; floats equal within 10**-digits (relative or absolute).
+
+    ``rounding_unit`` allows one unit of a rounded column's last digit: engines may
+    round a value that sits on a rounding boundary either way.
+    """
     rel = 10.0 ** (-digits)
     groups: dict = {}
     for side, rows in ((0, spark_rows), (1, duck_rows)):
@@ -85,7 +89,7 @@ def assert_same_rows(spark_rows, duck_rows, digits: int = 9, label: str = ""):
         a.sort()
         b.sort()
         for x, y in zip(a, b):
-            if not all(_close(p, q, rel) for p, q in zip(x, y)):
+            if not all(_close(p, q, rel) or abs(p - q) <= rounding_unit * (1 + 1e-9) for p, q in zip(x, y)):
                 problems.append((key, x, y))
                 break
     if problems:
@@ -95,10 +99,10 @@ def assert_same_rows(spark_rows, duck_rows, digits: int = 9, label: str = ""):
         )
 
 
-def check(df, data_dir: str, sql: str, digits: int = 9, label: str = ""):
+def check(df, data_dir: str, sql: str, digits: int = 9, label: str = "", rounding_unit: float = 0.0):
     con = duck(data_dir)
     assert df.columns == [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description], (
         df.columns,
         [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description],
     )
-    assert_same_rows(rows_of_spark(df), rows_of_duck(con, sql), digits, label)
+    assert_same_rows(rows_of_spark(df), rows_of_duck(con, sql), digits, label, rounding_unit)
