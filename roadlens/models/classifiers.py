@@ -183,6 +183,8 @@ def fit_forest(
             seed=forest.seed,
             featureSubsetStrategy=forest.feature_subset,
             minInstancesPerNode=forest.min_instances_per_node,
+            maxMemoryInMB=forest.max_memory_mb,
+            cacheNodeIds=forest.cache_node_ids,
         ).fit(data)
     finally:
         data.unpersist()
@@ -220,6 +222,7 @@ def fit_boosting(
             maxBins=boosting.max_bins,
             subsamplingRate=boosting.subsample,
             seed=boosting.seed,
+            cacheNodeIds=boosting.cache_node_ids,
         )
         return gbt.setRawPredictionCol("").setProbabilityCol(f"__p{k}").fit(data)
 

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.models.classifiers import Fitted, LabelModel, split_labelled
-from roadlens.sources.lake import table_exists
+from roadlens.sources.lake import is_complete
 
 
 def input_digest(spark: SparkSession, df: DataFrame, tag: str = "") -> str:
@@ -39,7 +39,7 @@ def fit_once(
 
     The split is recomputed from ``data`` either way; it depends only on the keys.
     """
-    if table_exists(spark, f"{path}/labels"):
+    if is_complete(spark, f"{path}/labels"):
         model = LabelModel.load(spark, path)
         train, holdout = split_labelled(data, label, keys)
         return Fitted(model, train, holdout)

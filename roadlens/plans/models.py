@@ -14,19 +14,33 @@ from roadlens.models.classifiers import Fitted, LabelModel, fit_archetype, fit_s
 from roadlens.models.store import fit_once, input_digest
 from roadlens.operators import features as fe
 from roadlens.schema import GROUP_KEYS, KEY_COLUMNS, TELEMETRY_COLUMNS
-from roadlens.sources.lake import Lake
+from roadlens.sources.lake import Lake, is_complete, write_table
 from roadlens.sources.telemetry import read_telemetry, table_path
 
 
+def _cache(spark: SparkSession) -> Lake:
+    return Lake.from_session(spark).child("model-cache")
+
+
+def _digest(spark: SparkSession, data_dir: str) -> str:
+    return input_digest(spark, read_telemetry(spark, data_dir), table_path(data_dir, "telemetry"))
+
+
 def _cached(spark: SparkSession, data_dir: str, name: str, data: DataFrame, fit, label: str, keys: list[str]) -> Fitted:
-    telemetry = table_path(data_dir, "telemetry")
-    digest = input_digest(spark, read_telemetry(spark, data_dir), telemetry)
-    path = Lake.from_session(spark).child("model-cache").model(f"{name}-{digest}")
+    path = _cache(spark).model(f"{name}-{_digest(spark, data_dir)}")
     return fit_once(spark, path, data, fit, label, keys)
 
 
 def vehicle_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.vehicle_features(read_telemetry(spark, data_dir))
+    """The feature table of ``data_dir``, built once per input and stored.
+
+    Training, scoring and reporting read it several times; reading the stored table
+    avoids rebuilding features (and their jerk window) for each pass.
+    """
+    path = _cache(spark).table(f"vehicle_features-{_digest(spark, data_dir)}")
+    if not is_complete(spark, path):
+        write_table(fe.vehicle_features(read_telemetry(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def archetype_model(spark: SparkSession, data_dir: str) -> Fitted:

@@ -51,6 +51,10 @@ class ForestSettings:
     max_bins: int = 32
     feature_subset: str = "sqrt"
     min_instances_per_node: int = 1
+    # Training knobs that change speed, not the model: memory for node statistics per
+    # pass (fewer passes over the data) and node ids kept with the cached rows.
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,8 @@ class BoostingSettings:
     step_size: float = 0.1
     max_bins: int = 32
     subsample: float = 1.0
-    parallelism: int = 4
+    parallelism: int = 8
+    cache_node_ids: bool = False
 
 
 @dataclass(frozen=True)

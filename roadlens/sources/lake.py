@@ -86,3 +86,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
             return True
         except Exception:
             return False
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    return table_exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -1,8 +1,8 @@
 """Readers and writers for telemetry and its derived tables.
 
 * ``read_table`` / ``read_telemetry``: Parquet as stored (names, types and values kept).
-* ``read_telemetry_csv``: headered CSV bound by position to the fixed 12-column schema,
-  plus the calendar date; malformed cells become NULL.
+* ``roadlens.sources.uploads.read_telemetry_csv_typed``: headered telemetry CSV with the
+  fixed 12-column schema and strict cell parsing.
 * ``read_csv_inferred``: headered CSV with types inferred from the contents.
 * ``write_csv`` / ``read_csv_typed``: a CSV export that reads back exactly
   (NULL, NaN, full double precision, and text with its spaces).
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.schema import TELEMETRY_COLUMNS, TELEMETRY_SCHEMA
+from roadlens.schema import TELEMETRY_COLUMNS
 
 # Time format written to and read from CSV: six fraction digits keep microseconds.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -41,22 +41,6 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "telemetry_feed")
 
 
-def read_telemetry_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered telemetry CSV with the fixed schema, plus ``date``.
-
-    The first line of each file is skipped as the header whatever it holds; cells bind
-    by position; cells that do not parse become NULL (PERMISSIVE mode).
-    """
-    df = (
-        spark.read.schema(TELEMETRY_SCHEMA)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .csv(path)
-    )
-    return df.withColumn("date", F.to_date("timestamp"))
-
-
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV with column types inferred from the contents (one extra pass)."""
     return (
