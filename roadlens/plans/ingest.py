@@ -10,6 +10,7 @@ from roadlens.operators import merge
 from roadlens.operators.refresh import refresh_feature_table, write_feature_table
 from roadlens.plans.common import lake_for, written
 from roadlens.schema import TELEMETRY_COLUMNS, VEHICLE_FEATURE_COLUMNS
+from roadlens.sources import catalog
 from roadlens.sources.telemetry import read_csv_typed, read_feed, read_table, read_telemetry, write_csv
 from roadlens.sources.uploads import validate_lines
 from roadlens.streaming.feed import feed_lateness
@@ -54,3 +55,12 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_lateness(read_feed(spark, data_dir))
+
+
+def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the fleet tables, load telemetry into the date-partitioned one, read it by name."""
+    lake = lake_for(spark, "create_tables").child(data_dir.rstrip("/").replace("/", "_"))
+    catalog.create_tables(spark, lake)
+    rows = read_telemetry(spark, data_dir).withColumn("date", F.to_date("timestamp"))
+    rows.write.insertInto("fleet_telemetry", overwrite=True)
+    return spark.table("fleet_telemetry")

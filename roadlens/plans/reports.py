@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import reports as rp
 from roadlens.plans.common import lake_for, written
+from roadlens.sources.catalog import register_telemetry_view, surface_style_summary_sql
 from roadlens.sources.telemetry import read_telemetry
 
 
@@ -41,3 +42,9 @@ def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.approx_speed_quantiles(read_telemetry(spark, data_dir))
+
+
+def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surface-by-style summary written in Spark SQL over a named telemetry view."""
+    view = register_telemetry_view(read_telemetry(spark, data_dir), "roadlens_telemetry")
+    return surface_style_summary_sql(spark, view)

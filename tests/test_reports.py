@@ -58,3 +58,28 @@ def test_approx_quantiles_rank_error(spark, odd_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == out[k][col]]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9, (k, col)
+
+
+def test_sql_view_matches_dataframe_plan(spark, odd_dir):
+    from roadlens.sources.catalog import register_telemetry_view, surface_style_summary_sql
+
+    t = read_telemetry(spark, odd_dir)
+    view = register_telemetry_view(t, "t_odd")
+    oracle.assert_same_rows(
+        oracle.rows_of_spark(surface_style_summary_sql(spark, view)),
+        oracle.rows_of_spark(rp.surface_style_summary(t)),
+        label="sql view",
+    )
+
+
+def test_create_tables_declares_and_loads(spark, small_dir, scratch_dir):
+    from roadlens.operators.features import DERIVE_DATE_SQL
+    from roadlens.sources.catalog import create_tables
+    from roadlens.sources.lake import Lake
+
+    info = {r.table_name: r for r in create_tables(spark, Lake(scratch_dir), prefix="t_").collect()}
+    assert info["t_telemetry"].partitioned_by == "date" and info["t_telemetry"].columns == 13
+    assert info["t_vehicle_features"].columns == 30 and info["t_durability_targets"].columns == 7
+    create_tables(spark, Lake(scratch_dir), prefix="t_")  # IF NOT EXISTS: a second call is harmless
+    read_telemetry(spark, small_dir).withColumn("date", F.to_date("timestamp")).write.insertInto("t_telemetry", overwrite=True)
+    oracle.check(spark.table("t_telemetry"), small_dir, DERIVE_DATE_SQL, label="declared table")
