@@ -9,7 +9,7 @@ Every model is a ``PipelineModel`` (input filling, scaling, assembling, trees) p
 label dictionary, saved side by side, so a loaded model scores rows that have no label
 column.  Class ids follow the code-point order of the labels as stored.  Training runs
 as distributed Spark ML jobs; only model state and the K-entry label dictionary reach
-the driver.
+Spark's driver.
 """
 
 from __future__ import annotations

@@ -90,7 +90,7 @@ def classification_report(df: DataFrame, truth: str, prediction: str) -> DataFra
 
 
 def classification_report_sql(relation: str, truth: str, prediction: str) -> str:
-    """Reference SQL (DuckDB dialect) of ``classification_report`` over ``relation``."""
+    """SQL statement of the result (DuckDB dialect) of ``classification_report`` over ``relation``."""
     return f"""
 WITH d AS (SELECT {truth} AS t, {prediction} AS p FROM ({relation}) WHERE {truth} IS NOT NULL),
 c AS (SELECT t AS c FROM d UNION SELECT p FROM d WHERE p IS NOT NULL),

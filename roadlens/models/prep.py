@@ -91,27 +91,26 @@ def first_rows_in_key_order(df: DataFrame, n: int = 50_000, bucket_seconds: int
     """The first ``n`` rows ordered by vehicle_id, then timestamp (NULL first), with position 1..n.
 
     A plain ``orderBy().limit(n)`` makes every input partition send up to ``n`` rows to
-    one task.  Instead, per-vehicle and then per-hour row counts (tiny aggregates) find
-    the cut, and only rows up to the cut bucket are sorted.
+    one task.  Instead, per-vehicle row counts (a small aggregate) find the vehicles that
+    hold the first ``n`` rows; if the last of them has more rows than needed, per-hour
+    counts of that one vehicle find the cut hour.  Only rows up to the cut are sorted.
     """
-    key_order = [F.col("vehicle_id").asc_nulls_first()]
+    vehicle_order = F.col("vehicle_id").asc_nulls_first()
     per_vehicle = df.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n"))
     # Only the first n vehicles can hold the first n rows (every vehicle has a row).
-    head = per_vehicle.orderBy(*key_order).limit(n)
-    upto = Window.orderBy(*key_order).rowsBetween(Window.unboundedPreceding, -1)
-    head = head.withColumn("before", F.coalesce(F.sum("n").over(upto), F.lit(0))).where(F.col("before") < n)
-    chosen = head.collect()  # at most n small rows: (vehicle_id, n, before)
-    chosen.sort(key=lambda r: (r["vehicle_id"] is not None, r["vehicle_id"] or ""))
-    if not chosen:
+    before = F.coalesce(
+        F.sum("n").over(Window.orderBy(vehicle_order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    head = per_vehicle.orderBy(vehicle_order).limit(n).withColumn("before", before).where(F.col("before") < n)
+    last = head.orderBy(F.col("vehicle_id").desc_nulls_last()).limit(1).collect()  # the boundary vehicle
+    if not last:
         return df.select(F.lit(1).alias("position"), *df.columns).limit(0)
-    boundary = chosen[-1]
-    full_ids = [r["vehicle_id"] for r in chosen[:-1]]
+    boundary = last[0]
     remaining = n - boundary["before"]
 
     is_boundary = F.col("vehicle_id").eqNullSafe(F.lit(boundary["vehicle_id"]))
     parts = df.where(is_boundary)
     if boundary["n"] > remaining:
-        # Cut inside the boundary vehicle: find the hour that holds its remaining-th row.
         hours = (
             parts.groupBy(time_bucket(bucket_seconds).alias("h"))
             .agg(F.count(F.lit(1)).alias("n"))
@@ -125,25 +124,20 @@ def first_rows_in_key_order(df: DataFrame, n: int = 50_000, bucket_seconds: int
             .where(F.col("before") < remaining)
         )
         last_hour = hours.orderBy(F.col("h").desc_nulls_last()).limit(1).collect()[0]["h"]
-        bucket_col = time_bucket(bucket_seconds)
         if last_hour is None:
             parts = parts.where(F.col("timestamp").isNull())
         else:
-            parts = parts.where(F.col("timestamp").isNull() | (bucket_col <= F.lit(last_hour)))
-    keep = parts
-    if full_ids:
-        has_null = any(v is None for v in full_ids)
-        ids = [v for v in full_ids if v is not None]
-        cond = F.col("vehicle_id").isin(ids) if ids else F.lit(False)
-        if has_null:
-            cond = cond | F.col("vehicle_id").isNull()
-        keep = df.where(cond).unionByName(parts)
-    order = Window.orderBy(
-        F.col("vehicle_id").asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in SAMPLE_ORDER],
+            parts = parts.where(F.col("timestamp").isNull() | (time_bucket(bucket_seconds) <= F.lit(last_hour)))
+    # Vehicles before the boundary are kept whole; there are fewer than n of them, so the
+    # broadcast side of this semi-join is bounded by n rows.
+    full = head.where(~F.col("vehicle_id").eqNullSafe(F.lit(boundary["vehicle_id"]))).select(
+        F.col("vehicle_id").alias("_vid")
     )
+    whole = df.join(F.broadcast(full), F.col("vehicle_id").eqNullSafe(F.col("_vid")), "left_semi")
+    order = Window.orderBy(vehicle_order, *[F.col(c).asc_nulls_first() for c in SAMPLE_ORDER])
     return (
-        keep.withColumn("position", F.row_number().over(order).cast("int"))
+        whole.unionByName(parts)
+        .withColumn("position", F.row_number().over(order).cast("int"))
         .where(F.col("position") <= n)
         .select("position", *df.columns)
     )
@@ -154,7 +148,7 @@ def training_prefix(df: DataFrame, n: int = 50_000) -> DataFrame:
     return first_rows_in_key_order(df.select(*TELEMETRY_COLUMNS), n)
 
 
-# Reference SQL (DuckDB dialect).
+# SQL statement of the result (DuckDB dialect).
 
 STANDARDIZE_SQL = """
 WITH f AS (

@@ -170,7 +170,7 @@ def approx_wear_percentiles(features: DataFrame, accuracy: int = 10000, w: WearW
     )
 
 
-# Reference SQL (DuckDB dialect).  ``FEATURES`` stands for a vehicle_features relation.
+# SQL statement of the result (DuckDB dialect).  ``FEATURES`` stands for a vehicle_features relation.
 
 
 def _clamp_sql(x: str) -> str:

@@ -257,7 +257,7 @@ __all__ = [
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, over a view named ``telemetry``) stating what the
+# SQL statement of the result (DuckDB dialect, over a view named ``telemetry``) stating what the
 # operators above return.  The tests run these next to the Spark plans.
 # ---------------------------------------------------------------------------
 

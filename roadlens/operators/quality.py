@@ -64,10 +64,13 @@ def duplicate_key_report(df: DataFrame) -> DataFrame:
     """Keys (vehicle_id, timestamp) held by two or more rows, and whether those rows disagree.
 
     Rows are first collapsed to distinct full rows (NULL equals NULL, NaN equals NaN in
-    Spark grouping), then counted per key.
+    Spark grouping), then counted per key.  Partitioning on the key once serves both
+    aggregations (the key includes the sample time, so no vehicle concentrates in one
+    partition), which saves a second shuffle of nearly every row.
     """
     distinct_rows = (
         df.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
+        .repartition("vehicle_id", "timestamp")
         .groupBy(*TELEMETRY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
@@ -99,7 +102,7 @@ def label_change_report(df: DataFrame, labels: list[str] | None = None) -> DataF
     )
 
 
-# Reference SQL (DuckDB dialect, over a view named ``telemetry``).
+# SQL statement of the result (DuckDB dialect, over a view named ``telemetry``).
 
 CONSTRAINT_VIOLATIONS_SQL = """
 WITH t AS (SELECT * FROM telemetry),

@@ -90,5 +90,5 @@ def _features_over_merged_sql() -> str:
     return f"WITH merged_telemetry AS ({TELEMETRY_UPSERT_SQL}) SELECT * FROM ({body})"
 
 
-# Reference SQL (DuckDB dialect): the feature table over the merged telemetry.
+# SQL statement of the result (DuckDB dialect): the feature table over the merged telemetry.
 VEHICLE_FEATURES_REFRESH_SQL = _features_over_merged_sql()
