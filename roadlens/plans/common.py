@@ -7,9 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.sources.lake import Lake, write_table
 
 
+def session_lake(spark: SparkSession) -> Lake:
+    """The area of the shared folder that belongs to this Spark application.
+
+    Ready-made queries keep their tables, fitted models and stream checkpoints here, so
+    queries of one application share them (a model is fitted once) while another
+    application never resumes a stream or reuses a model made by different code.
+    """
+    app = spark.conf.get("spark.app.id", None) or "default"
+    return Lake.from_session(spark).child(f"sessions/{app}")
+
+
 def lake_for(spark: SparkSession, query: str) -> Lake:
     """The shared-folder area that one query writes to."""
-    return Lake.from_session(spark).child(query)
+    return session_lake(spark).child(query)
 
 
 def written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -14,12 +14,13 @@ from roadlens.models.classifiers import Fitted, LabelModel, fit_archetype, fit_s
 from roadlens.models.store import fit_once, input_digest
 from roadlens.operators import features as fe
 from roadlens.schema import GROUP_KEYS, KEY_COLUMNS, TELEMETRY_COLUMNS
+from roadlens.plans.common import session_lake
 from roadlens.sources.lake import Lake, is_complete, write_table
 from roadlens.sources.telemetry import read_telemetry, table_path
 
 
 def _cache(spark: SparkSession) -> Lake:
-    return Lake.from_session(spark).child("model-cache")
+    return session_lake(spark).child("model-cache")
 
 
 def _digest(spark: SparkSession, data_dir: str) -> str:
@@ -96,7 +97,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = vehicle_feature_rows(spark, data_dir)
     fitted = fit_archetype(rows)
-    path = Lake.from_session(spark).child("model_roundtrip").model("archetype")
+    path = session_lake(spark).child("model_roundtrip").model("archetype")
     fitted.model.save(path)
     loaded = LabelModel.load(spark, path)
     first = fitted.model.transform(rows).withColumnRenamed("predicted_archetype", "predicted_fitted")
