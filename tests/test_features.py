@@ -99,3 +99,18 @@ def test_jerk_nan_propagates(spark):
             df = df.withColumn(c, F.lit(None).cast("double" if c != "archetype" and c not in ("road_surface", "driving_style") else "string"))
     jerks = [r.jerk for r in fe.with_jerk(df).orderBy("timestamp").collect()]
     assert jerks[0] is None and math.isnan(jerks[1]) and math.isnan(jerks[2])
+
+
+def test_feature_table_plan_shape(spark, small_dir):
+    """Raw rows cross the network once; the bucket carry reads three columns."""
+    df = fe.vehicle_features(read_telemetry(spark, small_dir))
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ArrowEval" not in plan
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 2
+    narrow = [s for s in scans if "fuel_rate_lph" not in s]
+    assert len(narrow) == 1 and all(c in narrow[0] for c in ("timestamp", "vehicle_id", "acceleration"))
+    big = [line for line in plan.splitlines() if "Exchange hashpartitioning(vehicle_id" in line and "_bucket" in line]
+    # One exchange of full rows (vehicle, bucket) and one of the tiny carry aggregate.
+    assert len(big) == 2
