@@ -245,6 +245,7 @@ __all__ = [
     "event_rates",
     "project_telemetry",
     "telemetry_count",
+    "time_bucket",
     "trip_features",
     "vehicle_features",
     "vehicle_features_by_join",
@@ -257,8 +258,8 @@ __all__ = [
 
 
 # ---------------------------------------------------------------------------
-# SQL statement of the result (DuckDB dialect, over a view named ``telemetry``) stating what the
-# operators above return.  The tests run these next to the Spark plans.
+# SQL statements of what the operators above return (DuckDB dialect, over a view
+# named ``telemetry``).  The tests run these next to the Spark plans.
 # ---------------------------------------------------------------------------
 
 _SAMPLE_ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in SAMPLE_ORDER)
