@@ -97,7 +97,8 @@ class LabelModel:
 
     def save(self, path: str) -> None:
         """Overwrite ``path`` with the pipeline and the label dictionary."""
-        spark = SparkSession.getActiveSession()
+        # The active session is per thread; fits may run in worker threads.
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
         meta = [(i, c, self.label, self.output, self.kind, ",".join(self.inputs)) for i, c in enumerate(self.classes)]
         spark.createDataFrame(
