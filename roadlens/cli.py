@@ -57,7 +57,9 @@ def _writer(job: str, spark: SparkSession, folder: str, lake: Lake, files_per_tr
         )
     if job == "vibration_windows":
         return stream.writeStream.foreachBatch(
-            st.vibration_window_sink(lake.table("window_partials"), lake.table("watermarks"))
+            st.vibration_window_sink(
+                lake.table("window_partials"), lake.table("watermarks"), closed_windows=lake.table("closed_windows")
+            )
         )
     if job == "upsert":
         return stream.writeStream.foreachBatch(st.feed_upsert_sink(lake.table("telemetry"), lake.table("merge_staging")))
