@@ -4,8 +4,6 @@ import os
 import re
 from datetime import datetime
 
-import pytest
-from pyspark.sql import functions as F
 
 from roadlens.functions.parsing import CSV_HEADER
 from roadlens.operators import features as fe
