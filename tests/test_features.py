@@ -114,3 +114,16 @@ def test_feature_table_plan_shape(spark, small_dir):
     big = [line for line in plan.splitlines() if "Exchange hashpartitioning(vehicle_id" in line and "_bucket" in line]
     # One exchange of full rows (vehicle, bucket) and one of the tiny carry aggregate.
     assert len(big) == 2
+
+
+def test_daily_activity_is_stored_by_date(spark, tiny_dir):
+    import os
+
+    from roadlens.plans import features as plans
+    from roadlens.plans.common import lake_for
+
+    out = plans.daily_vehicle_activity(spark, tiny_dir)
+    oracle.check(out, tiny_dir, fe.DAILY_VEHICLE_ACTIVITY_SQL, label="daily stored")
+    folder = lake_for(spark, "daily_vehicle_activity").table("daily_vehicle_activity")
+    dates = [d for d in os.listdir(folder) if d.startswith("date=")]
+    assert len(dates) == out.select("date").distinct().count()
