@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from roadlens.llm.stages import in_id_ranges
+
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (911_382_323, 972_663_749)
 #: Lengths at which a fingerprint samples the prefix array; long ones grow by a fifth.
@@ -129,14 +131,10 @@ def compare_with_next(docs: DataFrame, partitions: int | None = None) -> DataFra
     each range is sent to its neighbour as well.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    partitions = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / partitions for i in range(1, partitions)]
-    cuts = docs.where("doc_id is not null").approxQuantile("doc_id", shares, 0.2 / partitions) if shares else []
-    cuts = F.lit(sorted({int(c) for c in cuts})).cast("array<long>") if cuts else F.array().cast("array<long>")
-    # Range 0 holds the largest ids; rows without an id fall below every cut.
-    below = F.size(F.filter(cuts, lambda cut: F.coalesce(F.col("doc_id") < cut, F.lit(True))))
+    docs, partitions = in_id_ranges(docs, partitions)
+    docs = docs.withColumn("part", F.when(F.col("doc_id").isNull(), partitions - 1).otherwise(partitions - 1 - F.col("part")))
     falling = F.coalesce(-F.col("doc_id"), F.lit(2**63 - 1))
-    docs = docs.withColumns({"part": below, "falling": falling, "row": F.xxhash64("text")})
+    docs = docs.withColumns({"falling": falling, "row": F.xxhash64("text")})
     heads = docs.groupBy("part").agg(F.min(F.struct("falling", "row")).alias("head")).select("part", "head.*")
     heads = sorted(tuple(head) for head in heads.collect())  # one row per range
     closes = [(*head, heads[i - 1][0]) for i, head in enumerate(heads)]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import fingerprints, mixing, near_duplicates, sharding
-from roadlens.llm.stages import stored, table
+from roadlens.llm import fingerprints, mixing, near_duplicates, phrase_index, sharding, token_store
+from roadlens.llm.stages import scratch_path, stored, table
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +40,28 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot"), F.lit(None).cast("int").alias("grown_shard"), "source"
     )
+
+
+def token_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents, store their packed ids, and describe them as read back."""
+    path = scratch_path(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_store.write_tokens(table(spark, data_dir, "documents"), path, tokenizer)
+    return token_store.document_digests(spark, path)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat ten consecutive words of a benchmark item, and how much of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = phrase_index.with_matches(docs, table(spark, data_dir, "benchmark"), window=10, keep_text=False)
+    items = F.array_sort(F.array_distinct(F.col("matches.item_id")))
+    found = found.select("doc_id", "n_words", phrase_index.words_covered(F.col("matches")).alias("n_hit"), items.alias("items"), "matches")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "matches",
+    )

@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from roadlens.sources.lake import Lake
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh path in the session's shared folder, below a folder of this application's own."""
+    app = spark.sparkContext.applicationId
+    return f"{Lake.from_session(spark).root}/corpus/{app}/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh table in the session's shared folder and read it back.
 
@@ -17,11 +23,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Tables lie under ``<lake>/corpus/<application>`` and may be deleted once the
     application has ended.
     """
-    spark = df.sparkSession
-    app = spark.sparkContext.applicationId
-    path = f"{Lake.from_session(spark).root}/corpus/{app}/{name}-{uuid.uuid4().hex}"
+    path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _smaller_first(edges: DataFrame) -> DataFrame:
@@ -64,3 +68,17 @@ def small_enough_to_broadcast(df: DataFrame, most_rows: int) -> bool:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def in_id_ranges(docs: DataFrame, partitions: int | None = None) -> tuple[DataFrame, int]:
+    """Number documents by ranges of ``doc_id``: column ``part``, from 0 for the smallest ids.
+
+    Ranges hold about as many rows each; their number is returned too and defaults to the
+    session's shuffle partitions.  Rows without an id come after all others.
+    """
+    partitions = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / partitions for i in range(1, partitions)]
+    cuts = docs.where("doc_id is not null").approxQuantile("doc_id", shares, 0.2 / partitions) if shares else []
+    cuts = F.lit(sorted({int(c) for c in cuts})).cast("array<long>") if cuts else F.array().cast("array<long>")
+    passed = F.size(F.filter(cuts, lambda cut: F.coalesce(F.col("doc_id") >= cut, F.lit(True))))
+    return docs.withColumn("part", passed), partitions
