@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import fingerprints, mixing, near_duplicates, phrase_index, sharding, token_store
+from roadlens.llm import byte_network, fingerprints, mixing, near_duplicates, phrase_index, sharding, token_store
+from roadlens.llm.labelled import labelled_sample
 from roadlens.llm.stages import scratch_path, stored, table
 
 
@@ -65,3 +66,26 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "matches",
     )
+
+
+#: Labelled documents that a classifier is fitted on, and the longest of them, in characters.
+FITTED_ON, LONGEST_FITTED = 6_000, 50_000
+
+
+def _quality_network(docs: DataFrame, labels: DataFrame) -> byte_network.ByteNetwork:
+    """A quality network that has seen no held-out document."""
+    texts, marks = labelled_sample(docs, labels.where(~held_out(F.col("doc_id"))), ["quality"], FITTED_ON, LONGEST_FITTED)
+    return byte_network.fit(texts, [int(mark) for (mark,) in marks])
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed fifth of all ids, on which the quality scores are judged."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    network = _quality_network(docs, table(spark, data_dir, "labels"))
+    scored = byte_network.with_score(docs, network, keep_text=False)
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
