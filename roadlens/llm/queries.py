@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import byte_network, fingerprints, mixing, near_duplicates, phrase_index, sharding, token_store
+from roadlens.llm import byte_network, fingerprints, mixing, near_duplicates, phrase_index, sharding, token_store, toxicity
 from roadlens.llm.labelled import labelled_sample
 from roadlens.llm.stages import scratch_path, stored, table
 
@@ -89,3 +90,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     network = _quality_network(docs, table(spark, data_dir, "labels"))
     scored = byte_network.with_score(docs, network, keep_text=False)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is junk, and then toxic.
+
+    The labels mark these two categories.  The fixed fifth of ids that judges the quality
+    scores is left out of fitting here as well.
+    """
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    marks = labels.where(~held_out(F.col("doc_id"))).withColumn("junk", 1 - F.col("quality"))
+    texts, known = labelled_sample(docs, marks, ["junk", "toxic"], FITTED_ON, LONGEST_FITTED)
+    chain = toxicity.fit_chain(texts, np.array(known, dtype=float).reshape(-1, 2))
+    scored = toxicity.with_categories(docs, chain, ["junk_score", "toxic_score"])
+    return scored.withColumn("toxic", (F.col("toxic_score") >= 0.5).cast("int"))

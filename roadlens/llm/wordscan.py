@@ -125,6 +125,14 @@ def _words(first: int, data: np.ndarray, text_at: np.ndarray, alphabet: Alphabet
     return Words(first, data, text_at, start, end, hashes, np.diff(at), at)
 
 
+def beginning_hashes(words: Words, alphabet: Alphabet, length: int) -> np.ndarray:
+    """Hash of the first ``length`` bytes of every word; a shorter word counts as a whole."""
+    sums = np.zeros(len(words.data) + 1, dtype=np.uint64)
+    np.cumsum(alphabet.values[words.data] * _UP.upto(len(words.data)), out=sums[1:])
+    end = np.minimum(words.start + length, words.end)
+    return mix((sums[end] - sums[words.start]) * _DOWN.upto(len(words.data) + 1)[words.start] + np.uint64(length))
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` words; the last ``size - 1`` places have none."""
     n = max(0, len(words) - size + 1)
