@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import byte_network, fingerprints, mixing, near_duplicates, phrase_index, sharding, token_store, toxicity
+from roadlens.llm import byte_network, fingerprints, line_duplicates, mixing, near_duplicates, passages, phrase_index, sharding, token_store, toxicity
 from roadlens.llm.labelled import labelled_sample
 from roadlens.llm.stages import scratch_path, stored, table
 
@@ -73,7 +73,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 FITTED_ON, LONGEST_FITTED = 6_000, 50_000
 
 
-def _quality_network(docs: DataFrame, labels: DataFrame) -> byte_network.ByteNetwork:
+def quality_network(docs: DataFrame, labels: DataFrame) -> byte_network.ByteNetwork:
     """A quality network that has seen no held-out document."""
     texts, marks = labelled_sample(docs, labels.where(~held_out(F.col("doc_id"))), ["quality"], FITTED_ON, LONGEST_FITTED)
     return byte_network.fit(texts, [int(mark) for (mark,) in marks])
@@ -87,7 +87,7 @@ def held_out(doc_id: Column) -> Column:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    network = _quality_network(docs, table(spark, data_dir, "labels"))
+    network = quality_network(docs, table(spark, data_dir, "labels"))
     scored = byte_network.with_score(docs, network, keep_text=False)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
@@ -104,3 +104,14 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = toxicity.fit_chain(texts, np.array(known, dtype=float).reshape(-1, 2))
     scored = toxicity.with_categories(docs, chain, ["junk_score", "toxic_score"])
     return scored.withColumn("toxic", (F.col("toxic_score") >= 0.5).cast("int"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that repeat an earlier line exactly or nearly, over all documents."""
+    return line_duplicates.duplicate_lines(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier passage of twenty words or more."""
+    kept = passages.without_repeated_passages(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
