@@ -32,7 +32,9 @@ RUN, TINY_RUN, TINY = 4, 2, 16
 #: document and then among what is still apart.
 SHORT_LIST = 8
 #: Documents of a long list that one task compares with as many others.
-BLOCK = 2000
+BLOCK = 1000
+#: A value held by this many documents of a block is common there.
+COMMON = 24
 #: How far an estimate may lie below the limit, in standard errors, before a pair is dropped.
 MARGIN = 4.0
 #: Documents with candidates are broadcast as a filter up to this many ids.
@@ -126,23 +128,37 @@ def _shared_counts(sketches: list[np.ndarray]) -> np.ndarray:
     """How many values each two sketches share."""
     owner = np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
     _, value, times = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
-    column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[value]
-    shared = np.zeros((len(sketches), len(sketches)), dtype=np.float32)
-    for first in range(0, int(column.max(initial=-1)) + 1, 4096):
-        now = (column >= first) & (column < first + 4096)
-        held = np.zeros((len(sketches), 4096), dtype=np.float32)
+    m = len(sketches)
+    shared = np.zeros((m, m), dtype=np.float32)
+    # Common values are multiplied as a dense table of who holds what.
+    common = times >= COMMON
+    column = np.where(common, np.cumsum(common) - 1, -1)[value]
+    for first in range(0, int(common.sum()), 1024):
+        now = (column >= first) & (column < first + 1024)
+        held = np.zeros((m, min(1024, int(common.sum()) - first)), dtype=np.float32)
         held[owner[now], column[now] - first] = 1
         shared += held @ held.T
-    return shared
+    # Rare ones are paired one by one: holders of a value stand next to each other.
+    rare = np.flatnonzero((times[value] > 1) & (column < 0))
+    rare = rare[np.argsort(value[rare], kind="stable")]
+    value, owner, pairs = value[rare], owner[rare], []
+    for apart in range(1, COMMON):
+        same = value[apart:] == value[:-apart]
+        pairs.append(owner[:-apart][same] * m + owner[apart:][same])
+        if not same.any():
+            break
+    found = np.bincount(np.concatenate([*pairs, np.zeros(0, np.int64)]), minlength=m * m).reshape(m, m)
+    return shared + found + found.T
 
 
 def _apart_but_alike(part, side, n, sketches, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of two documents of different components whose sketches allow a link."""
     shared = _shared_counts(sketches)
     full = n <= SKETCH
-    reach = np.array([np.uint64(2**64 - 1) if f else s[-1] for s, f in zip(sketches, full, strict=True)])
-    below = np.stack([np.searchsorted(s, reach, side="right") for s in sketches])  # values of i up to the reach of j
-    seen = np.minimum(below, below.diagonal()[:, None]) + np.minimum(below, below.diagonal()[:, None]).T - shared
+    if full.all():
+        seen = n[:, None] + n[None, :] - shared
+    else:
+        seen = _seen_by_both(sketches, full) - shared
     limit = percent / 100
     slack = np.where(full[:, None] & full[None, :], 1e-6, MARGIN * np.sqrt(limit * (1 - limit) / np.maximum(seen, 1)))
     ok = (shared >= (limit - slack) * seen) & (100 * np.minimum.outer(n, n) >= percent * np.maximum.outer(n, n))
@@ -150,6 +166,15 @@ def _apart_but_alike(part, side, n, sketches, percent: int) -> tuple[np.ndarray,
     return np.nonzero(np.triu(ok, 1))
 
 
+def _seen_by_both(sketches, full: np.ndarray) -> np.ndarray:
+    """Values of either sketch up to where the shorter-reaching of the two ends, both counted."""
+    reach = np.array([np.uint64(2**64 - 1) if f else s[-1] for s, f in zip(sketches, full, strict=True)])
+    below = np.stack([np.searchsorted(s, reach, side="right") for s in sketches])  # values of i up to the reach of j
+    low = np.where(reach[:, None] <= reach[None, :], below.T, below)
+    own = np.broadcast_to(below.diagonal(), below.shape)
+    return low + np.where(reach[:, None] <= reach[None, :], own.T, own)
+
+
 def _compared_blocks(percent: int):
     """Pairs that may link between different components, inside each block of a list.
 
