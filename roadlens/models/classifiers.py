@@ -158,8 +158,8 @@ def fit_forest(
     standardize: bool = False,
 ) -> Fitted:
     """Fit a random forest on the training side of a reproducible split."""
-    classes = _classes(df.where(F.col(label).isNotNull()), label)
     train, holdout = split_labelled(df, label, keys, split)
+    classes = _classes(train, label)
     scaling = None
     if standardize:
         filled = train.select(*[F.expr(_filled_sql(c)).alias(c) for c in inputs])
@@ -204,8 +204,8 @@ def fit_boosting(
     split: SplitSettings = DEFAULT_SPLIT,
 ) -> Fitted:
     """Multiclass boosting: one binary boosted model per class, fitted concurrently."""
-    classes = _classes(df.where(F.col(label).isNotNull()), label)
     train, holdout = split_labelled(df, label, keys, split)
+    classes = _classes(train, label)
     prep = [_input_stage(inputs), _assembler(inputs)]
     data = PipelineModel(prep).transform(_indexed(train, label, classes)).select(
         _FEATURES, *[(F.col(_LABEL) == k).cast("double").alias(f"__y{k}") for k in range(len(classes))]

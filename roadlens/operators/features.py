@@ -16,7 +16,6 @@ spread over as many tasks as it has buckets and the big data crosses the network
 
 from __future__ import annotations
 
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,7 +67,7 @@ def with_date(df: DataFrame) -> DataFrame:
     return df.withColumn("date", F.to_date(F.col("timestamp")))
 
 
-_EPOCH = datetime(1970, 1, 1)
+_EPOCH = "1970-01-01 00:00:00"  # text, so that no time zone applies
 
 
 def time_bucket(seconds: int = DEFAULT_TIME_BUCKET_SECONDS, column: str = "timestamp") -> Column:
@@ -101,6 +100,9 @@ def with_jerk(df: DataFrame, bucket_seconds: int = DEFAULT_TIME_BUCKET_SECONDS,
         .select("vehicle_id", F.col("_next").alias("_bucket"), "acceleration", F.lit(True).alias("_carry"))
     )
     rows = b.withColumn("_carry", F.lit(False)).unionByName(carry, allowMissingColumns=True)
+    # Rows that arrive partitioned by vehicle alone would satisfy the window below and leave
+    # a busy vehicle in one task.
+    rows = rows.repartition("vehicle_id", "_bucket")
     within = Window.partitionBy("vehicle_id", "_bucket").orderBy(
         F.col("_carry").desc(), *[F.col(c).asc_nulls_first() for c in SAMPLE_ORDER]
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.sources.lake import Lake, write_table
@@ -23,11 +25,17 @@ def lake_for(spark: SparkSession, query: str) -> Lake:
     return session_lake(spark).child(query)
 
 
+def fresh_lake(spark: SparkSession, query: str) -> Lake:
+    """A new area for one run of a query, so that no later run replaces what it returned."""
+    return lake_for(spark, query).child(uuid.uuid4().hex)
+
+
 def written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` (overwrite) and return the table read back.
+    """Write ``df`` as a new Parquet table below ``path`` and return the table read back.
 
     Reading back the written table also cuts the lineage: later steps scan stored files
     instead of recomputing the plan.
     """
+    path = f"{path}/{uuid.uuid4().hex}"
     write_table(df, path, partition_by)
     return spark.read.parquet(path)

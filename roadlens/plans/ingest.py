@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadlens.operators import features as fe
 from roadlens.operators import merge
 from roadlens.operators.refresh import refresh_feature_table, write_feature_table
-from roadlens.plans.common import lake_for, written
+from roadlens.plans.common import fresh_lake, written
 from roadlens.schema import TELEMETRY_COLUMNS, VEHICLE_FEATURE_COLUMNS
 from roadlens.sources import catalog
 from roadlens.sources.telemetry import read_csv_typed, read_feed, read_table, read_telemetry, write_csv
@@ -26,7 +26,7 @@ def telemetry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into telemetry and store the result as the date-partitioned telemetry table."""
-    lake = lake_for(spark, "telemetry_upsert")
+    lake = fresh_lake(spark, "telemetry_upsert")
     merged = merge.upsert_feed(read_telemetry(spark, data_dir), read_feed(spark, data_dir))
     out = written(spark, merged.withColumn("date", F.to_date("timestamp")), lake.table("telemetry"), ["date"])
     return out.select(*TELEMETRY_COLUMNS)
@@ -34,7 +34,7 @@ def telemetry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table, merge the feed, then refresh only the vehicles it touched."""
-    lake = lake_for(spark, "vehicle_features_refresh")
+    lake = fresh_lake(spark, "vehicle_features_refresh")
     telemetry = read_telemetry(spark, data_dir)
     feed = read_feed(spark, data_dir)
     table = lake.table("vehicle_features")
@@ -48,7 +48,7 @@ def vehicle_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feature table as a headered CSV folder (overwriting) and read it back typed."""
     feats = fe.vehicle_features(read_telemetry(spark, data_dir))
-    path = lake_for(spark, "sink_csv").table("vehicle_features_csv")
+    path = fresh_lake(spark, "sink_csv").table("vehicle_features_csv")
     write_csv(feats, path)
     return read_csv_typed(spark, path, feats.schema)
 
@@ -59,8 +59,9 @@ def feed_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the fleet tables, load telemetry into the date-partitioned one, read it by name."""
-    lake = lake_for(spark, "create_tables").child(data_dir.rstrip("/").replace("/", "_"))
-    catalog.create_tables(spark, lake)
+    lake = fresh_lake(spark, "create_tables")
+    prefix = f"fleet_{lake.root.rpartition('/')[2]}_"
+    catalog.create_tables(spark, lake, prefix)
     rows = read_telemetry(spark, data_dir).withColumn("date", F.to_date("timestamp"))
-    rows.write.insertInto("fleet_telemetry", overwrite=True)
-    return spark.table("fleet_telemetry")
+    rows.write.insertInto(f"{prefix}telemetry", overwrite=True)
+    return spark.table(f"{prefix}telemetry")

@@ -89,5 +89,8 @@ def create_tables(spark: SparkSession, lake: Lake, prefix: str = "fleet_") -> Da
         location = lake.table(name)
         spark.sql(create_table_ddl(table, schema, partition_by, location))
         declared = spark.table(table)
+        found = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+        if found.removeprefix("file:").lstrip("/") != location.removeprefix("file:").lstrip("/"):
+            raise ValueError(f"{table} is already declared at {found}; choose another prefix for {lake.root}")
         rows.append((table, len(declared.columns), ",".join(partition_by), location))
     return spark.createDataFrame(rows, "table_name string, columns int, partitioned_by string, location string")

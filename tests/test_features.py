@@ -120,10 +120,18 @@ def test_daily_activity_is_stored_by_date(spark, tiny_dir):
     import os
 
     from roadlens.plans import features as plans
-    from roadlens.plans.common import lake_for
 
     out = plans.daily_vehicle_activity(spark, tiny_dir)
     oracle.check(out, tiny_dir, fe.DAILY_VEHICLE_ACTIVITY_SQL, label="daily stored")
-    folder = lake_for(spark, "daily_vehicle_activity").table("daily_vehicle_activity")
-    dates = [d for d in os.listdir(folder) if d.startswith("date=")]
-    assert len(dates) == out.select("date").distinct().count()
+    dates = {os.path.basename(os.path.dirname(file)) for file in out.inputFiles()}
+    assert all(d.startswith("date=") for d in dates) and len(dates) == out.select("date").distinct().count()
+
+
+def test_results_over_two_folders_stay_apart(spark, tiny_dir, odd_dir):
+    from roadlens.plans import ingest, reports
+
+    for work in (reports.surface_style_summary, ingest.create_tables):
+        first = work(spark, tiny_dir)
+        rows = first.count()
+        work(spark, odd_dir)
+        assert first.count() == rows
