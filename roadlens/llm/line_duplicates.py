@@ -28,25 +28,25 @@ SHORT_BAND = 6
 BROADCAST_IDS = 2_000_000
 
 
-#: The characters from each place that follows a space or begins the line.
-FROM_WORD = rf"(?<![^ ])(?=([^ ].{{0,{LENGTH - 1}}}))"
+#: A word, with the characters from its start as the group.
+FROM_WORD = rf"(?=([^ ].{{0,{LENGTH - 1}}}))[^ ]+"
 
 
 def _shingles(line: Column) -> Column:
     """Hashes of the distinct shingles of a line, smallest first."""
     found = F.regexp_extract_all(line, F.lit(FROM_WORD), F.lit(1))
-    return F.array_sort(F.transform(F.array_distinct(found), lambda text: F.xxhash64(text)))
+    return F.sort_array(F.array_distinct(F.transform(found, lambda text: F.xxhash64(text))))
 
 
 def _bands(shingles: Column) -> Column:
     """Each two neighbouring values of the signature as one hash."""
 
     def of_signature(values: Column) -> Column:
-        return F.transform(values, lambda value, i: F.xxhash64(value, F.get(values, i + 1)))
+        firsts = F.slice(values, 1, F.greatest(F.lit(1), F.size(values) - 1))
+        return F.transform(firsts, lambda value, i: F.xxhash64(value, F.get(values, i + 1)))
 
     # A one-element array binds the signature, so that it is computed once for a line.
-    bands = F.get(F.transform(F.array(F.slice(shingles, 1, SIGNATURE)), of_signature), 0)
-    return F.slice(bands, 1, F.greatest(F.lit(1), F.size(bands) - 1))
+    return F.get(F.transform(F.array(F.slice(shingles, 1, SIGNATURE)), of_signature), 0)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def duplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Returns ``doc_id``, ``line_no`` (from 0), ``first_doc_id``, ``first_line_no``, ``kept``.
     """
     lines = _lines(docs)
-    banded = lines.select("line_id", F.explode(F.array_distinct(_bands(_shingles(F.col("line"))))).alias("band"))
+    banded = lines.select("line_id", F.explode(_bands(_shingles(F.col("line")))).alias("band"))
     banded = stored(banded.distinct(), "bands")
     sizes = banded.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high")
     banded = stored(banded.join(sizes, "band"), "shared-bands")
