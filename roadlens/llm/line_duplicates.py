@@ -60,15 +60,25 @@ def duplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Returns ``doc_id``, ``line_no`` (from 0), ``first_doc_id``, ``first_line_no``, ``kept``.
     """
     lines = _lines(docs)
-    banded = lines.select("line_id", F.explode(_bands(_shingles(F.col("line")))).alias("band"))
-    banded = stored(banded.distinct(), "bands")
-    sizes = banded.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high")
-    banded = stored(banded.join(sizes, "band"), "shared-bands")
+    # A one-element array keeps the shingles of a line from being computed twice.
+    once = F.transform(F.array(_shingles(F.col("line"))), lambda s: F.struct(F.size(s).alias("n"), _bands(s).alias("bands")))
+    banded = lines.select("line_id", F.inline(once)).select("line_id", "n", F.explode("bands").alias("band"))
+    banded = stored(banded, "bands")
+    # Copies of a line are merged before the shuffle, and most bands hold one line only.
+    shared = banded.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high")
+    shared = stored(shared, "shared-bands")
+    if small_enough_to_broadcast(shared, BROADCAST_IDS):
+        shared = F.broadcast(shared)
+    banded = stored(banded.join(shared, "band").distinct(), "banded-lines")
     short = banded.groupBy("band").count().where(F.col("count").between(3, SHORT_BAND))
     short = banded.join(short, "band", "left_semi").select("band", "line_id")
     ends = banded.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("line_id").alias("b")), F.struct(F.col("line_id").alias("a"), F.col("high").alias("b")))).alias("pair"))
     within = short.withColumnRenamed("line_id", "a").join(short.withColumnRenamed("line_id", "b"), "band").select("a", "b")
-    pairs = stored(ends.select("pair.*").union(within).where("a < b").distinct(), "line-pairs")
+    pairs = ends.select("pair.*").union(within).where("a < b").distinct()
+    # Sets of very different sizes cannot be alike enough.
+    n = banded.select("line_id", "n").distinct()
+    pairs = pairs.join(n.toDF("a", "n_a"), "a").join(n.toDF("b", "n_b"), "b")
+    pairs = stored(pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b"), "line-pairs")
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     if small_enough_to_broadcast(ids, BROADCAST_IDS):
