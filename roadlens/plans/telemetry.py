@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import features as fe
-from roadlens.operators import quality
+from roadlens.operators import merge, quality, trips
 from roadlens.settings import Thresholds
 from roadlens.sources.telemetry import read_telemetry
 
@@ -53,3 +53,16 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.label_change_report(read_telemetry(spark, data_dir))
+
+
+def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.trip_segments(read_telemetry(spark, data_dir))
+
+
+def vehicle_day_wear(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.vehicle_day_wear(read_telemetry(spark, data_dir))
+
+
+def feed_corrections_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = spark.read.parquet(f"{data_dir}/telemetry_feed.parquet")
+    return merge.corrections_by_day(read_telemetry(spark, data_dir), feed)
