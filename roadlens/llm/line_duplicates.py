@@ -1,6 +1,7 @@
 """Fuzzy duplicate lines by MinHash, in DataFrame functions only.
 
-A line's set is its character shingles: the LENGTH characters from the start of each word.
+A line's set is its character shingles: LENGTH characters from every position of the line, or
+the whole of a shorter line.
 The smallest hashes of a set are its signature, neighbouring values of it are bands, and
 lines that share a band are compared on their full sets.  Linked lines form groups by
 distributed union-find, and the first line of each group, by document and place, stays.
@@ -28,14 +29,18 @@ SHORT_BAND = 6
 BROADCAST_IDS = 2_000_000
 
 
-#: A word, with the characters from its start as the group.
-FROM_WORD = rf"(?=([^ ].{{0,{LENGTH - 1}}}))[^ ]+"
-
 
 def _shingles(line: Column) -> Column:
     """Hashes of the distinct shingles of a line, smallest first."""
-    found = F.regexp_extract_all(line, F.lit(FROM_WORD), F.lit(1))
-    return F.sort_array(F.array_distinct(F.transform(found, lambda text: F.xxhash64(text))))
+
+    # Two bytes for each character make any position of a long line equally quick to reach.
+    def of_bytes(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(data) - 2 * LENGTH + 2), F.lit(2))
+        return F.transform(starts, lambda i: F.xxhash64(F.substring(data, i, 2 * LENGTH)))
+
+    # A one-element array binds the bytes, so that they are made once for a line.
+    found = F.get(F.transform(F.array(F.encode(line, "UTF-16BE")), of_bytes), 0)
+    return F.sort_array(F.array_distinct(found))
 
 
 def _bands(shingles: Column) -> Column:

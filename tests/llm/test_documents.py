@@ -103,6 +103,16 @@ def test_near_copies_of_lines_leave_one(spark):
     assert {i: r["text"] for i, r in found.items()} == {1: texts[0][1], 2: "", 3: None, 4: "", 5: texts[4][1]}
 
 
+def test_lines_that_only_begin_alike_all_stay(spark):
+    # Made-up addresses, table rows and unspaced text.
+    lines = [f"https://example.org/{word * 6}" for word in ("maps", "tyres", "brakes")]
+    lines += [f"2024-01-01\t{value * 9}\t{value}" for value in ("17", "203", "94")]
+    lines += ["道路の状態を調べる" + rest for rest in ("ために車を走らせた", "会議は来週に開かれます")]
+    lines += ["identifier_of_" + letter * 3 + "".join(map(str, range(n, n + 9))) for n, letter in enumerate("abc")]
+    docs = spark.createDataFrame([(1, "\n".join([*lines, lines[0] + "/"]))], "doc_id long, text string")
+    assert by_id(line_duplicates.without_duplicate_lines(docs))[1]["text"].split("\n") == lines
+
+
 def test_mixture_meets_capped_targets_and_repeats(spark):
     docs = [(i, "w " * (5 + i % 7), "abcd"[min(3, i % 40)]) for i in range(4000)] + [(9999, None, None)]
     docs = spark.createDataFrame(docs, "doc_id long, text string, source string")
