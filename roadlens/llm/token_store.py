@@ -92,7 +92,8 @@ class WordEncoder:
             self._known.clear()
             new = set().union(*split)
         tails = {word: word.rstrip(".,") for word in new}
-        stems = {stem for stem in tails.values() if stem.isalpha() and is_normalized("NFC", stem)}
+        # Lower-casing may add a mark that is no letter, as it does to a dotted capital I.
+        stems = {s for s in tails.values() if s.isalpha() and s.lower().isalpha() and is_normalized("NFC", s)}
         self._learn(self._letters, [stem for stem in stems if stem not in self._known])
         marked = [word for word in new if self._MARK in word]
         self._known.update((w, np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, dtype="<u4").tobytes()) for w in marked)

@@ -27,7 +27,7 @@ def test_stored_tokens_equal_direct_encoding(spark):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     direct = Tokenizer.from_file(file)
-    texts = {3: "It's  Ünusual, isn't it?\n\tYes...", 1: None, 2: "a\x01b \x1c é ΑΣ <|endoftext|> x", 7: "", 5: "word " * 300}
+    texts = {3: "It's  Ünusual, isn't it?\n\tYes...", 1: None, 2: "a\x01b \x1c é ΑΣ <|endoftext|> x", 7: "", 5: "word " * 300, 6: "İstanbul, DİYARBAKIR."}
     path = scratch_path(spark, "tokens")
     token_store.write_tokens(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), path, file)
     found = {r["doc_id"]: r for r in token_store.document_digests(spark, path).collect()}
