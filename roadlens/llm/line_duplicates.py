@@ -7,8 +7,9 @@ lines that share a band are compared on their full sets.  Linked lines form grou
 distributed union-find, and the first line of each group, by document and place, stays.
 
 Lines with the same text are one line until the end, so a line repeated in every document
-costs no more than a rare one.  In a band of many different lines, each is compared with the
-two at its ends; lines of one group share several bands, whose ends differ.
+costs no more than a rare one.  In a band of many different lines, each is first compared with
+the two at its ends, which links most copies; then all lines of the band that are still in
+different groups are compared with each other, in blocks.
 
 Defined results: a null text has no lines; blank lines are always kept; lines with equal
 shingles are linked; repeated rows are copies of each other; columns other than ``doc_id``
@@ -24,14 +25,16 @@ from roadlens.llm.stages import connected, small_enough_to_broadcast, stored
 
 #: Characters of a shingle, values of a signature, and the similarity that links two lines.
 LENGTH, SIGNATURE, PERCENT = 9, 8, 80
-#: Bands of up to this many lines are compared in full.
+#: Bands of up to this many lines are compared in full at once, longer ones by their ends first.
 SHORT_BAND = 6
+#: Lines of a long band that one task compares with as many others.
+BLOCK = 500
 BROADCAST_IDS = 2_000_000
 
 
 
-def _shingles(line: Column) -> Column:
-    """Hashes of the distinct shingles of a line, smallest first."""
+def _windows(line: Column) -> Column:
+    """Hashes of the shingles of a line in their order, repeated ones included."""
 
     # Two bytes for each character make any position of a long line equally quick to reach.
     def of_bytes(data: Column) -> Column:
@@ -39,8 +42,12 @@ def _shingles(line: Column) -> Column:
         return F.transform(starts, lambda i: F.xxhash64(F.substring(data, i, 2 * LENGTH)))
 
     # A one-element array binds the bytes, so that they are made once for a line.
-    found = F.get(F.transform(F.array(F.encode(line, "UTF-16BE")), of_bytes), 0)
-    return F.sort_array(F.array_distinct(found))
+    return F.get(F.transform(F.array(F.encode(line, "UTF-16BE")), of_bytes), 0)
+
+
+def _shingles(line: Column) -> Column:
+    """Hashes of the distinct shingles of a line, smallest first."""
+    return F.sort_array(F.array_distinct(_windows(line)))
 
 
 def _bands(shingles: Column) -> Column:
@@ -59,6 +66,51 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("line") != "").withColumn("line_id", F.xxhash64("line"))
 
 
+def _texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """``line_id`` and ``line`` of the lines named in ``ids``, each once.
+
+    Shingles take many times the room of their text, so they are made where lines meet.
+    """
+    if small_enough_to_broadcast(ids, BROADCAST_IDS):
+        ids = F.broadcast(ids)
+    return stored(lines.select("line_id", "line").join(ids, "line_id", "left_semi").dropDuplicates(["line_id"]), "compared-lines")
+
+
+def _alike(a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of ``n_a`` and ``n_b`` shingles share at least ``percent`` of their union."""
+    return (100 + percent) * F.size(F.array_intersect(a, b)) >= percent * (F.col("n_a") + F.col("n_b"))
+
+
+def _links_across_groups(lines: DataFrame, banded: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links between lines that share a long band and are in different groups so far."""
+    long = banded.groupBy("band").count().where(F.col("count") > SHORT_BAND).select("band")
+    members = banded.select("band", "line_id", "n").join(long, "band").join(groups, "line_id", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "line_id")), "long-bands")
+    sizes = members.groupBy("band", "component").count().groupBy("band")
+    sizes = sizes.agg(F.sum("count").alias("lines"), F.max(F.struct("count", "component")).alias("most")).where("lines > most.count")
+    # Of two lines in different groups, one at least is outside the band's largest group.
+    sizes = sizes.select(
+        "band",
+        F.col("most.component").alias("largest"),
+        F.ceil((F.col("lines") - F.col("most.count")) / BLOCK).cast("int").alias("rows"),
+        F.ceil(F.col("lines") / BLOCK).cast("int").alias("columns"),
+    )
+    members = stored(members.join(sizes, "band"), "groups-apart")
+    members = members.join(_texts(lines, members.select("line_id").distinct()), "line_id")
+
+    def side(rows: DataFrame, own: str, other: str, name: str) -> DataFrame:
+        """Each line in its own block, once for every block of the other side."""
+        blocks = [F.pmod(F.xxhash64("line_id"), own).cast("int").alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)]
+        rows = rows.select("band", "line_id", "component", "n", "line", *blocks).repartition("band", "rows", "columns")
+        values = [F.col("line_id").alias(name), F.col("component").alias(f"part_{name}"), F.col("n").alias(f"n_{name}")]
+        return rows.select("band", "rows", "columns", *values, _windows(F.col("line")).alias(f"set_{name}"))
+
+    outside = side(members.where("component <> largest"), "rows", "columns", "a")
+    pairs = outside.join(side(members, "columns", "rows", "b"), ["band", "rows", "columns"])
+    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return pairs.where((F.col("part_a") != F.col("part_b")) & near & _alike(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")
+
+
 def duplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Every line that is not blank, the first line of its group, and whether it is that line.
 
@@ -83,18 +135,16 @@ def duplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # Sets of very different sizes cannot be alike enough.
     n = banded.select("line_id", "n").distinct()
     pairs = pairs.join(n.toDF("a", "n_a"), "a").join(n.toDF("b", "n_b"), "b")
-    pairs = stored(pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b"), "line-pairs")
+    pairs = stored(pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")), "line-pairs")
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    if small_enough_to_broadcast(ids, BROADCAST_IDS):
-        ids = F.broadcast(ids)
-    compared = lines.select("line_id", "line").join(ids, "line_id", "left_semi").dropDuplicates(["line_id"])
-    compared = stored(compared.select("line_id", _shingles(F.col("line")).alias("shingles")), "compared-lines")
-    both = pairs.join(compared.toDF("a", "set_a"), "a").join(compared.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    links = both.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+    compared = _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
+    both = pairs.join(compared.toDF("a", "line_a"), "a").join(compared.toDF("b", "line_b"), "b")
+    links = stored(both.where(_alike(_windows(F.col("line_a")), _windows(F.col("line_b")), percent)).select("a", "b"), "line-links")
 
-    groups = connected(links).toDF("line_id", "component")
+    groups = stored(connected(links).toDF("line_id", "component"), "line-groups")
+    more = stored(_links_across_groups(lines, banded, groups, percent), "line-links")
+    if not more.isEmpty():
+        groups = connected(links.union(more)).toDF("line_id", "component")
     places = lines.select("doc_id", "line_no", "line_id").join(groups, "line_id", "left")
     places = stored(places.select("doc_id", "line_no", F.coalesce("component", "line_id").alias("component")), "line-places")
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no")

@@ -113,6 +113,17 @@ def test_lines_that_only_begin_alike_all_stay(spark):
     assert by_id(line_duplicates.without_duplicate_lines(docs))[1]["text"].split("\n") == lines
 
 
+def test_near_copies_meet_among_many_lines_from_one_template(spark):
+    draw = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    template = "".join(draw.choices(letters, k=300))
+    lines = [template + "".join(draw.choices(letters, k=100)) for _ in range(150)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(line + "!" for line in lines))], "doc_id long, text string")
+    found = line_duplicates.duplicate_lines(docs).collect()
+    assert len(found) == 300
+    assert all((r["first_doc_id"], r["first_line_no"], r["kept"]) == (1, r["line_no"], r["doc_id"] == 1) for r in found)
+
+
 def test_mixture_meets_capped_targets_and_repeats(spark):
     docs = [(i, "w " * (5 + i % 7), "abcd"[min(3, i % 40)]) for i in range(4000)] + [(9999, None, None)]
     docs = spark.createDataFrame(docs, "doc_id long, text string, source string")
