@@ -4,6 +4,7 @@ import os
 import re
 from datetime import datetime
 
+from pyspark.sql import functions as F
 
 from roadlens.functions.parsing import CSV_HEADER
 from roadlens.operators import features as fe
@@ -146,6 +147,27 @@ def test_files_read_back_as_lines_and_ingest_once(spark, small_dir, scratch_dir)
     assert "date" in spark.read.parquet(table).columns
 
 
+def test_large_files_are_read_in_blocks(spark, scratch_dir):
+    # Made-up lines; the second file has a byte-order mark and no final newline.
+    want = [("a.csv", i + 1, f"line {i}" * (i % 4)) for i in range(500)] + [("b/c.csv", 1, "\ufeffx"), ("b/c.csv", 2, "y\r")]
+    root = os.path.join(scratch_dir, "large")
+    _write_files(want[:500], root)
+    os.makedirs(os.path.join(root, "b"))
+    with open(os.path.join(root, "b", "c.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\ufeffx\ny\r")
+    small = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        got = uploads.read_upload_lines(spark, root)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+        assert got.where("file_name = 'a.csv'").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_typed_scan_skips_first_line_of_each_file(spark, small_dir, scratch_dir):
     lines = [tuple(r) for r in read_table(spark, small_dir, "telemetry_csv_lines").select("file_name", "line_no", "line").collect()]
     root = os.path.join(scratch_dir, "typed")
