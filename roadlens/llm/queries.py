@@ -8,7 +8,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import byte_network, fingerprints, line_duplicates, mixing, near_duplicates, passages, phrase_index, sharding, token_store, toxicity
+from roadlens.llm import (
+    ball_search,
+    byte_network,
+    fingerprints,
+    line_duplicates,
+    mixing,
+    near_duplicates,
+    passages,
+    phrase_index,
+    sharding,
+    token_store,
+    toxicity,
+    vector_codes,
+    word_pieces,
+)
 from roadlens.llm.labelled import labelled_sample
 from roadlens.llm.stages import scratch_path, stored, table
 
@@ -115,3 +129,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats an earlier passage of twenty words or more."""
     kept = passages.without_repeated_passages(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best, by the words they share."""
+    return ball_search.best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all vectors, and how far each is from what its code stands for."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.fit_codebooks(vectors)
+    coded = stored(vector_codes.with_codes(vectors, books), "vector-codes")
+    coded = vector_codes.with_group_total(coded, "label", "error", "label_error", salt_by="vec_id")
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"), "label")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents into word pieces and decode them again; digests of both."""
+    model = word_pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    coded = word_pieces.with_ids(table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    back = word_pieces.with_texts(coded, model, keep_ids=True)
+    return back.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
