@@ -7,7 +7,7 @@ predicted, columns named ``predicted_archetype``, ``predicted_surface`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import flags
@@ -53,23 +53,9 @@ def majority_label(df: DataFrame, key: str, label: str, weight: str | None = Non
     return counts.groupBy(key).agg(F.min_by(label, F.struct(-F.col("_votes"), F.col(label))).alias(label))
 
 
-def durability_targets(
-    samples: DataFrame,
-    archetypes: DataFrame,
-    th: Thresholds = DEFAULT_THRESHOLDS,
-    w: WearWeights = DEFAULT_WEAR,
-) -> DataFrame:
-    """One row per vehicle: predicted archetype, majority surface and style, and wear at vehicle grain.
-
-    ``samples``: telemetry rows with per-sample ``predicted_surface`` and ``predicted_style``.
-    ``archetypes``: (vehicle_id, predicted_archetype) rows, possibly several per vehicle
-    (one per feature row); the vehicle gets their majority.
-
-    The samples are aggregated once, by (vehicle, surface, style); the vehicle means and
-    both votes are rolled up from that small table.
-    """
-    s = samples.where(F.col("vehicle_id").isNotNull())
-    parts = s.groupBy("vehicle_id", "predicted_surface", "predicted_style").agg(
+def sample_sums(th: Thresholds = DEFAULT_THRESHOLDS) -> list[Column]:
+    """What a group of samples contributes to the wear of its vehicle; sums of groups add up."""
+    return [
         F.count(F.lit(1)).alias("n"),
         F.sum("vibration_g").alias("s_vib"),
         F.count("vibration_g").alias("c_vib"),
@@ -82,13 +68,17 @@ def durability_targets(
         F.count("engine_rpm").alias("c_rpm"),
         F.sum("throttle_pct").alias("s_thr"),
         F.count("throttle_pct").alias("c_thr"),
-    )
+    ]
+
+
+def summed_measures() -> list[Column]:
+    """The measures that the wear indices need, over groups that carry ``sample_sums``."""
 
-    def mean(s_col: str, c_col: str):
+    def mean(s_col: str, c_col: str) -> Column:
         return F.try_divide(F.sum(s_col).cast("double"), F.sum(c_col).cast("double"))
 
     n = F.sum("n").cast("double")
-    per_vehicle = parts.groupBy("vehicle_id").agg(
+    return [
         mean("s_vib", "c_vib").alias("mean_vibration"),
         (F.sum("hv") / n).alias("high_vib_rate"),
         F.sum("fast").alias("secs_over_100"),
@@ -97,22 +87,95 @@ def durability_targets(
         (F.sum("hb") / n).alias("hard_brake_rate"),
         mean("s_rpm", "c_rpm").alias("mean_rpm"),
         mean("s_thr", "c_thr").alias("mean_throttle"),
-    )
-    surface = majority_label(parts, "vehicle_id", "predicted_surface", weight="n")
-    style = majority_label(parts, "vehicle_id", "predicted_style", weight="n")
+    ]
+
+
+def _votes(groups: Column, label: str, value: Column) -> Column:
+    """Samples whose ``label`` is ``value``, from an array of groups with their ``n``."""
+    of_value = F.filter(groups, lambda g: g[label].eqNullSafe(value))
+    return F.aggregate(of_value, F.lit(0).cast("long"), lambda total, g: total + g["n"])
+
+
+def most_frequent(groups: Column, label: str, skip_null: bool = False) -> Column:
+    """The ``label`` that most samples carry, ties to the alphabetically first.
+
+    ``groups`` is an array with an element for each combination of labels, so its length is
+    bounded by the labels and not by the samples.
+    """
+    values = F.array_distinct(F.transform(groups, lambda g: g[label]))
+    values = F.array_compact(values) if skip_null else values
+    return F.array_min(F.transform(values, lambda v: F.struct((-_votes(groups, label, v)).alias("votes"), v.alias("label"))))["label"]
+
+
+def durability_targets(
+    samples: DataFrame,
+    archetypes: DataFrame,
+    th: Thresholds = DEFAULT_THRESHOLDS,
+    w: WearWeights = DEFAULT_WEAR,
+) -> DataFrame:
+    """One row per vehicle: predicted archetype, majority surface and style, and wear at vehicle grain.
+
+    ``samples``: telemetry rows with per-sample ``predicted_surface`` and ``predicted_style``.
+    ``archetypes``: (vehicle_id, predicted_archetype) rows, possibly several per vehicle
+    (one per feature row); the vehicle gets their majority.
+
+    The samples, and with them the models that label them, are read once: they are summed by
+    (vehicle, surface, style), and a vehicle's few groups give its means and both votes.
+    """
+    labels = ["predicted_surface", "predicted_style"]
+    parts = samples.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id", *labels).agg(*sample_sums(th))
+    groups = F.collect_list(F.struct(*labels, "n")).alias("_groups")
+    per_vehicle = parts.groupBy("vehicle_id").agg(*summed_measures(), groups)
     archetype = majority_label(archetypes.where(F.col("vehicle_id").isNotNull()), "vehicle_id", "predicted_archetype")
-    return (
-        per_vehicle.join(archetype, "vehicle_id", "left")
-        .join(surface, "vehicle_id", "left")
-        .join(style, "vehicle_id", "left")
-        .select(
-            "vehicle_id",
-            "predicted_archetype",
-            "predicted_surface",
-            "predicted_style",
-            *[c.alias(name) for name, c in wear_columns(w).items()],
+    return per_vehicle.join(archetype, "vehicle_id", "left").select(
+        "vehicle_id",
+        "predicted_archetype",
+        *[most_frequent(F.col("_groups"), label).alias(label) for label in labels],
+        *[c.alias(name) for name, c in wear_columns(w).items()],
+    )
+
+
+def durability_correlations(df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS, w: WearWeights = DEFAULT_WEAR) -> DataFrame:
+    """How a vehicle's share of each road surface and driving style goes with its wear.
+
+    One row per label value and wear index, with the Pearson correlation over all vehicles that
+    have the index.  A vehicle names only the values it has; its zeros for all others enter
+    through the totals over vehicles, so no table of vehicles times values is built.
+    """
+    labels = ["road_surface", "driving_style"]
+    parts = df.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id", *labels).agg(*sample_sums(th))
+    groups = F.col("_groups")
+    vehicles = parts.groupBy("vehicle_id").agg(*summed_measures(), F.collect_list(F.struct(*labels, "n")).alias("_groups"))
+
+    def shares(label: str) -> Column:
+        values = F.array_compact(F.array_distinct(F.transform(groups, lambda g: g[label])))
+        return F.transform(
+            values,
+            lambda v: F.struct(F.lit(label).alias("label"), v.alias("value"), (_votes(groups, label, v) / F.col("total_seconds")).alias("x")),
         )
+
+    # The element without a label stands for the vehicle itself and leads to the totals.
+    everyone = F.array(F.struct(F.lit(None).cast("string").alias("label"), F.lit(None).cast("string").alias("value"), F.lit(1.0).alias("x")))
+    rows = vehicles.select(F.inline(F.concat(everyone, *map(shares, labels))), *[c.alias(n) for n, c in wear_columns(w).items()])
+    rows = rows.unpivot(["label", "value", "x"], WEAR_COLUMNS, "wear_index", "y")
+    x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.col("y")
+    sums = rows.groupBy("label", "value", "wear_index").agg(
+        F.count("y").alias("n"),
+        F.coalesce(F.sum(x), F.lit(0.0)).alias("x"),
+        F.coalesce(F.sum(x * x), F.lit(0.0)).alias("xx"),
+        F.coalesce(F.sum(x * y), F.lit(0.0)).alias("xy"),
+        F.sum(y).alias("y"),
+        F.sum(y * y).alias("yy"),
+        (F.min(x) == F.max(x)).alias("x_same"),
+        (F.min(y) == F.max(y)).alias("y_same"),
     )
+    total = F.max(F.when(F.col("label").isNull(), F.struct("n", "y", "yy", "y_same"))).over(Window.partitionBy("wear_index"))
+    sums = sums.withColumn("all", total).where("label is not null")
+    n = F.col("all.n")
+    constant = F.col("all.y_same") | (F.col("n") == 0) | ((F.col("n") == n) & F.col("x_same"))
+    together = F.col("xy") - F.col("x") * F.col("all.y") / n
+    apart = F.sqrt((F.col("xx") - F.col("x") * F.col("x") / n) * (F.col("all.yy") - F.col("all.y") * F.col("all.y") / n))
+    return sums.select("label", "value", "wear_index", n.alias("vehicles"), F.when((n >= 2) & ~constant, F.try_divide(together, apart)).alias("correlation"))
 
 
 def wear_by_archetype(predictions: DataFrame) -> DataFrame:
@@ -204,3 +267,28 @@ SELECT archetype, rank, vehicle_id, road_surface, driving_style, suspension_wear
   FROM ({SUSPENSION_WEAR_SQL}))
 WHERE rank <= 3
 """
+
+DURABILITY_CORRELATIONS_SQL = f"""
+WITH v AS (
+    SELECT vehicle_id, count(*) AS n,
+           {_clamp_sql("2 * avg(vibration_g) + (5 * count(*) FILTER (vibration_g > 2.0) + 1.5 * count(*) FILTER (speed_kmh > 100)) / count(*)")} AS suspension_wear_idx,
+           {_clamp_sql("1.5 * avg(braking_force) + 8 * count(*) FILTER (braking_force > 3.0) / count(*)")} AS brake_wear_idx,
+           {_clamp_sql("avg(engine_rpm) / 1000 + avg(throttle_pct) / 20")} AS engine_stress_idx
+    FROM telemetry WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
+), rows AS (
+    SELECT vehicle_id, 'road_surface' AS label, road_surface AS value FROM telemetry
+    UNION ALL SELECT vehicle_id, 'driving_style', driving_style FROM telemetry
+), counted AS (
+    SELECT vehicle_id, label, value, count(*) AS k FROM rows WHERE vehicle_id IS NOT NULL AND value IS NOT NULL GROUP BY ALL
+), pairs AS (
+    SELECT l.label, l.value, v.vehicle_id, coalesce(c.k, 0) / v.n AS share, suspension_wear_idx, brake_wear_idx, engine_stress_idx
+    FROM (SELECT DISTINCT label, value FROM counted) l CROSS JOIN v
+    LEFT JOIN counted c ON c.label = l.label AND c.value = l.value AND c.vehicle_id = v.vehicle_id
+), long AS (
+    {" UNION ALL ".join(f"SELECT label, value, '{c}' AS wear_index, share, {c} AS idx FROM pairs" for c in WEAR_COLUMNS)}
+)
+SELECT label, value, wear_index, count(idx) AS vehicles,
+       CASE WHEN count(idx) >= 2 AND min(idx) < max(idx)
+                 AND min(share) FILTER (idx IS NOT NULL) < max(share) FILTER (idx IS NOT NULL) THEN corr(idx, share) END AS correlation
+FROM long GROUP BY label, value, wear_index
+"""

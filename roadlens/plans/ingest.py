@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.operators import cleaning, daily, merge
 from roadlens.operators import features as fe
-from roadlens.operators import merge
 from roadlens.operators.refresh import refresh_feature_table, write_feature_table
 from roadlens.plans.common import fresh_lake, written
 from roadlens.schema import TELEMETRY_COLUMNS, VEHICLE_FEATURE_COLUMNS
@@ -32,6 +32,22 @@ def telemetry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*TELEMETRY_COLUMNS)
 
 
+def clean_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store telemetry as a table that keeps its declared rules, and quarantine what may not enter."""
+    return cleaning.load_clean(spark, read_telemetry(spark, data_dir), fresh_lake(spark, "clean_telemetry").root, "first")
+
+
+def constraint_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count rule violations per day, merge the feed, and recount only the days that it changed."""
+    lake = fresh_lake(spark, "constraint_ledger")
+    telemetry, feed = read_telemetry(spark, data_dir), read_feed(spark, data_dir)
+    ledger = written(spark, daily.daily_violations(telemetry), lake.table("ledger"))
+    merged = merge.upsert(telemetry, merge.latest_per_key(feed), with_change_flag=True)
+    merged = written(spark, merged.withColumn("date", F.to_date("timestamp")), lake.table("telemetry"), ["date"])
+    days = [row["date"] for row in merged.where("_changed").select("date").distinct().collect()]  # calendar days
+    return written(spark, daily.refreshed_violations(ledger, merged, days), lake.table("ledger"))
+
+
 def vehicle_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table, merge the feed, then refresh only the vehicles it touched."""
     lake = fresh_lake(spark, "vehicle_features_refresh")

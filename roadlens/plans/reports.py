@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlens.operators import daily, durability, incidents
 from roadlens.operators import reports as rp
-from roadlens.plans.common import lake_for, written
+from roadlens.plans.common import fresh_lake, lake_for, written
 from roadlens.sources.catalog import register_telemetry_view, surface_style_summary_sql
 from roadlens.sources.telemetry import read_telemetry
 
@@ -48,3 +49,17 @@ def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surface-by-style summary written in Spark SQL over a named telemetry view."""
     view = register_telemetry_view(read_telemetry(spark, data_dir), "roadlens_telemetry")
     return surface_style_summary_sql(spark, view)
+
+
+def rolling_fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet activity over the last 30 days of each date, from a stored table of daily results."""
+    days = daily.daily_activity(read_telemetry(spark, data_dir))
+    return daily.rolling_activity(written(spark, days, fresh_lake(spark, "rolling_fleet_report").table("daily_activity")))
+
+
+def durability_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return durability.durability_correlations(read_telemetry(spark, data_dir))
+
+
+def drive_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incidents.drive_events(read_telemetry(spark, data_dir))
