@@ -7,7 +7,8 @@ or ``python -m roadlens.cli``.
         --feed s3://fleet/feed --lake s3://fleet/lake
 
 ``batch`` runs the selected fleet stages (features, training, scoring; always in that
-order).  ``stream`` runs one live-feed job, either continuously with a processing-time
+order).  With ``--uploads`` it first loads uploaded CSV files, ``--settings`` names a TOML file
+of cut-offs and model settings, and ``--changed-only`` skips stages that are up to date.  ``stream`` runs one live-feed job, either continuously with a processing-time
 trigger or, with ``--until-caught-up``, over everything available and then stops.
 Streams keep their checkpoints under ``<lake>/streams/<job>``, so a restarted job
 resumes from its last committed micro-batch.
@@ -20,7 +21,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from roadlens.jobs.fleet import STAGES, FleetRun
+from roadlens.jobs.fleet import STAGES, FleetRun, read_settings
+from roadlens.schema import TELEMETRY_SCHEMA
+from roadlens.settings import RunSettings
 from roadlens.sources.lake import Lake
 from roadlens.streaming import feed as st
 
@@ -70,7 +73,11 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="roadlens")
     sub = parser.add_subparsers(dest="command", required=True)
     batch = sub.add_parser("batch", help="run fleet stages")
-    batch.add_argument("--telemetry", required=True, help="telemetry Parquet table")
+    source = batch.add_mutually_exclusive_group(required=True)
+    source.add_argument("--telemetry", help="telemetry Parquet table")
+    source.add_argument("--uploads", help="folder of uploaded telemetry CSV files")
+    batch.add_argument("--settings", help="TOML file of cut-offs, wear weights and model settings")
+    batch.add_argument("--changed-only", action="store_true", help="run only stages that are missing or out of date")
     batch.add_argument("--lake", required=True, help="shared folder for tables and models")
     batch.add_argument("--stages", nargs="+", default=list(STAGES), choices=STAGES)
     stream = sub.add_parser("stream", help="run one live-feed job")
@@ -88,10 +95,18 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"roadlens-{args.command}").getOrCreate()
     lake = Lake(args.lake.rstrip("/"))
     if args.command == "batch":
-        wear = FleetRun(spark, args.telemetry, lake).run(args.stages)
-        if wear is not None and "scoring" in args.stages:
-            wear.show(truncate=False)
+        settings = read_settings(spark, args.settings) if args.settings else RunSettings()
+        if args.uploads:
+            run = FleetRun.from_uploads(spark, args.uploads, lake, settings)
+        else:
+            run = FleetRun(spark, args.telemetry, lake, settings)
+        run.refresh(args.stages) if args.changed_only else run.run(args.stages)
+        if "scoring" in args.stages:
+            spark.read.parquet(lake.table("wear_by_archetype")).show(truncate=False)
         return 0
+    if args.job == "upsert":
+        # A new lake starts with an empty telemetry table, which the feed then fills.
+        st.init_table(spark, spark.createDataFrame([], TELEMETRY_SCHEMA), lake.table("telemetry"))
     writer = _writer(args.job, spark, args.feed, lake, args.files_per_trigger)
     writer = writer.option("checkpointLocation", lake.stream(args.job))
     if args.until_caught_up:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.models.evaluation import classification_report
-from roadlens.models.prep import holdout_flag, label_encoding
+from roadlens.models.prep import holdout_flag, label_encoding, sample_per_label
 from roadlens.schema import ARCHETYPE_INPUTS, GROUP_KEYS, KEY_COLUMNS, STYLE_INPUTS, SURFACE_INPUTS
 from roadlens.settings import BoostingSettings, DEFAULT_SPLIT, ForestSettings, SplitSettings
 
@@ -130,7 +130,8 @@ class Fitted:
         return classification_report(self.model.transform(self.holdout), self.model.label, self.model.output)
 
 
-def _classes(df: DataFrame, label: str) -> list[str]:
+def label_classes(df: DataFrame, label: str) -> list[str]:
+    """The values of a label, by class id."""
     enc = label_encoding(df, [label]).orderBy("class_id").collect()  # K label values
     return [r["value"] for r in enc]
 
@@ -140,6 +141,37 @@ def _indexed(df: DataFrame, label: str, classes: list[str]) -> DataFrame:
     return df.withColumn(_LABEL, (F.array_position(names, F.col(label)) - 1).cast("double"))
 
 
+def indexed_matrix(
+    df: DataFrame,
+    label: str,
+    inputs: list[str],
+    classes: list[str],
+    scaling: dict[str, tuple[float, float]] | None = None,
+    keep: list[str] | None = None,
+) -> tuple[list, DataFrame]:
+    """The preparing stages of a model, and its inputs and class ids as trained on."""
+    prep = [_input_stage(inputs, scaling), _assembler(inputs)]
+    return prep, PipelineModel(prep).transform(_indexed(df, label, classes)).select(_FEATURES, _LABEL, *(keep or []))
+
+
+def forest_estimator(forest: ForestSettings) -> RandomForestClassifier:
+    return RandomForestClassifier(
+        featuresCol=_FEATURES,
+        labelCol=_LABEL,
+        predictionCol=_PRED,
+        probabilityCol="__prob",
+        rawPredictionCol="__raw",
+        numTrees=forest.num_trees,
+        maxDepth=forest.max_depth,
+        maxBins=forest.max_bins,
+        seed=forest.seed,
+        featureSubsetStrategy=forest.feature_subset,
+        minInstancesPerNode=forest.min_instances_per_node,
+        maxMemoryInMB=forest.max_memory_mb,
+        cacheNodeIds=forest.cache_node_ids,
+    )
+
+
 def split_labelled(df: DataFrame, label: str, keys: list[str], split: SplitSettings = DEFAULT_SPLIT) -> tuple[DataFrame, DataFrame]:
     """(training rows, holdout rows) among rows with a non-NULL ``label``."""
     labelled = df.where(F.col(label).isNotNull())
@@ -159,34 +191,20 @@ def fit_forest(
 ) -> Fitted:
     """Fit a random forest on the training side of a reproducible split."""
     train, holdout = split_labelled(df, label, keys, split)
-    classes = _classes(train, label)
+    fitted_on = train if forest.rows_per_label is None else sample_per_label(train, label, forest.rows_per_label, forest.seed)
+    classes = label_classes(train, label)
     scaling = None
     if standardize:
-        filled = train.select(*[F.expr(_filled_sql(c)).alias(c) for c in inputs])
+        filled = fitted_on.select(*[F.expr(_filled_sql(c)).alias(c) for c in inputs])
         stats = filled.agg(*[F.avg(c).alias(f"m_{c}") for c in inputs], *[F.stddev_pop(c).alias(f"s_{c}") for c in inputs]).first()
         scaling = {}
         for c in inputs:
             sd = stats[f"s_{c}"] or 0.0
             scaling[c] = (float(stats[f"m_{c}"] or 0.0), float(sd) if sd != 0 else 1.0)
-    prep = [_input_stage(inputs, scaling), _assembler(inputs)]
-    data = PipelineModel(prep).transform(_indexed(train, label, classes)).select(_FEATURES, _LABEL)
+    prep, data = indexed_matrix(fitted_on, label, inputs, classes, scaling)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rf = RandomForestClassifier(
-            featuresCol=_FEATURES,
-            labelCol=_LABEL,
-            predictionCol=_PRED,
-            probabilityCol="__prob",
-            rawPredictionCol="__raw",
-            numTrees=forest.num_trees,
-            maxDepth=forest.max_depth,
-            maxBins=forest.max_bins,
-            seed=forest.seed,
-            featureSubsetStrategy=forest.feature_subset,
-            minInstancesPerNode=forest.min_instances_per_node,
-            maxMemoryInMB=forest.max_memory_mb,
-            cacheNodeIds=forest.cache_node_ids,
-        ).fit(data)
+        rf = forest_estimator(forest).fit(data)
     finally:
         data.unpersist()
     decode = IndexToString(inputCol=_PRED, outputCol=output, labels=classes)
@@ -205,9 +223,10 @@ def fit_boosting(
 ) -> Fitted:
     """Multiclass boosting: one binary boosted model per class, fitted concurrently."""
     train, holdout = split_labelled(df, label, keys, split)
-    classes = _classes(train, label)
-    prep = [_input_stage(inputs), _assembler(inputs)]
-    data = PipelineModel(prep).transform(_indexed(train, label, classes)).select(
+    classes = label_classes(train, label)
+    fitted_on = train if boosting.rows_per_label is None else sample_per_label(train, label, boosting.rows_per_label, boosting.seed)
+    prep, data = indexed_matrix(fitted_on, label, inputs, classes)
+    data = data.select(
         _FEATURES, *[(F.col(_LABEL) == k).cast("double").alias(f"__y{k}") for k in range(len(classes))]
     )
     data = data.persist(StorageLevel.MEMORY_AND_DISK)

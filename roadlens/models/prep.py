@@ -38,6 +38,26 @@ def label_encoding(df: DataFrame, labels: list[str] | None = None) -> DataFrame:
     return values.withColumn("class_id", (F.row_number().over(order) - 1).cast("int"))
 
 
+def sample_per_label(df: DataFrame, label: str, most: int, seed: int = 42) -> DataFrame:
+    """All rows of labels that have at most ``most``, and ``most`` rows of each other label.
+
+    The rows with the smallest seeded hashes stay, so the sample depends neither on partitioning
+    nor on order.  Label counts give a cut that leaves hardly more rows than needed, and only
+    those are ranked, so no label is ever sorted as a whole.
+    """
+    counts = df.groupBy(label).count().where(F.col("count") > most).collect()  # at most one row for each label value
+    if not counts:
+        return df
+    place = F.xxhash64(F.lit(seed), *df.columns).cast("double") / 2.0**64 + 0.5
+    cut = F.lit(1.0)
+    for row in counts:
+        spare = 1.1 * most + 100
+        cut = F.when(F.col(label).eqNullSafe(F.lit(row[label])), F.lit(spare / row["count"])).otherwise(cut)
+    kept = df.withColumns({"_place": place, "_whole": cut == 1.0}).where(F.col("_place") <= cut)
+    crowded = kept.where(~F.col("_whole")).withColumn("_rank", F.row_number().over(Window.partitionBy(label).orderBy("_place")))
+    return kept.where("_whole").select(*df.columns).union(crowded.where(F.col("_rank") <= most).select(*df.columns))
+
+
 def decode_labels(encoded: DataFrame, dictionary: DataFrame, label: str) -> DataFrame:
     """Map ``class_id`` back to the label value using a ``label_encoding`` table."""
     d = dictionary.where(F.col("label") == label).select("class_id", F.col("value").alias(f"{label}_decoded"))

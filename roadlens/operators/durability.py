@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadlens.functions import flags
 from roadlens.functions.wear import brake_wear, engine_stress, suspension_wear, wear_columns
 from roadlens.operators.reports import with_position
-from roadlens.schema import GROUP_KEYS, WEAR_COLUMNS
+from roadlens.schema import EVENT_COUNT_COLUMNS, GROUP_KEYS, WEAR_COLUMNS
 from roadlens.settings import DEFAULT_THRESHOLDS, DEFAULT_WEAR, Thresholds, WearWeights
 
 
@@ -135,6 +135,32 @@ def durability_targets(
     )
 
 
+def vehicle_profiles(samples: DataFrame, archetypes: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """One row per vehicle: its most frequent labels, driving measures, event counts and predicted labels.
+
+    ``samples`` and ``archetypes`` carry predicted labels as for ``durability_targets``.  Ties go
+    to the alphabetically first label; a label that is never given is NULL.
+    """
+    labels = {c: F.mode(c, True).alias(c) for c in ("archetype", "road_surface", "driving_style", "predicted_surface", "predicted_style")}
+    short = {"speed": "speed_kmh", "accel": "acceleration", "brake": "braking_force", "vibration": "vibration_g"}
+    short |= {"rpm": "engine_rpm", "throttle": "throttle_pct", "fuel_rate": "fuel_rate_lph"}
+    kinds = {"mean": F.avg, "std": F.stddev_samp, "max": F.max}
+    names = ["mean_speed", "std_speed", "max_speed", "mean_accel", "std_accel", "mean_brake", "max_brake", "mean_vibration"]
+    names += ["max_vibration", "mean_rpm", "mean_throttle", "mean_fuel_rate"]
+    measures = [kinds[name.partition("_")[0]](short[name.partition("_")[2]]).alias(name) for name in names]
+    counts = [
+        F.count_if(F.col("speed_kmh") > th.high_speed).alias("secs_over_100"),
+        F.count_if(F.col("speed_kmh") < th.idle_speed).alias("secs_idle"),
+        F.sum(flags.hard_brake(th)).alias("hard_brake_events"),
+        F.sum(flags.harsh_accel(th)).alias("harsh_accel_events"),
+        F.sum(flags.high_vibration(th)).alias("high_vibration_events"),
+    ]
+    profiles = samples.where("vehicle_id is not null").groupBy("vehicle_id").agg(*labels.values(), *measures, *counts)
+    archetype = majority_label(archetypes.where("vehicle_id is not null"), "vehicle_id", "predicted_archetype")
+    order = ["vehicle_id", "archetype", "road_surface", "driving_style", *names, "secs_over_100", "secs_idle", *EVENT_COUNT_COLUMNS]
+    return profiles.join(archetype, "vehicle_id", "left").select(*order, "predicted_archetype", "predicted_surface", "predicted_style")
+
+
 def durability_correlations(df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS, w: WearWeights = DEFAULT_WEAR) -> DataFrame:
     """How a vehicle's share of each road surface and driving style goes with its wear.
 
@@ -292,3 +318,27 @@ SELECT label, value, wear_index, count(idx) AS vehicles,
                  AND min(share) FILTER (idx IS NOT NULL) < max(share) FILTER (idx IS NOT NULL) THEN corr(idx, share) END AS correlation
 FROM long GROUP BY label, value, wear_index
 """
+
+VEHICLE_PROFILES_SQL = """
+WITH votes AS (
+    SELECT vehicle_id, label, value FROM (
+        SELECT vehicle_id, label, value, count(*) AS n FROM (
+            UNPIVOT (SELECT vehicle_id, archetype, road_surface, driving_style FROM telemetry)
+            ON archetype, road_surface, driving_style INTO NAME label VALUE value)
+        GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY vehicle_id, label ORDER BY n DESC, value) = 1
+)
+SELECT t.vehicle_id,
+       (SELECT value FROM votes v WHERE v.vehicle_id = t.vehicle_id AND label = 'archetype') AS archetype,
+       (SELECT value FROM votes v WHERE v.vehicle_id = t.vehicle_id AND label = 'road_surface') AS road_surface,
+       (SELECT value FROM votes v WHERE v.vehicle_id = t.vehicle_id AND label = 'driving_style') AS driving_style,
+       avg(speed_kmh) AS mean_speed, stddev_samp(speed_kmh) AS std_speed, max(speed_kmh) AS max_speed,
+       avg(acceleration) AS mean_accel, CASE WHEN bool_or(isnan(acceleration)) AND count(acceleration) > 1 THEN 'NaN'::DOUBLE
+            ELSE stddev_samp(acceleration) FILTER (NOT isnan(acceleration)) END AS std_accel,
+       avg(braking_force) AS mean_brake, max(braking_force) AS max_brake, avg(vibration_g) AS mean_vibration, max(vibration_g) AS max_vibration,
+       avg(engine_rpm) AS mean_rpm, avg(throttle_pct) AS mean_throttle, avg(fuel_rate_lph) AS mean_fuel_rate,
+       count(*) FILTER (speed_kmh > 100) AS secs_over_100, count(*) FILTER (speed_kmh < 5) AS secs_idle,
+       CAST(sum((braking_force > 3.0)::INT) AS BIGINT) AS hard_brake_events, CAST(sum((acceleration > 2.5)::INT) AS BIGINT) AS harsh_accel_events,
+       CAST(sum((vibration_g > 2.0)::INT) AS BIGINT) AS high_vibration_events
+FROM telemetry t WHERE vehicle_id IS NOT NULL GROUP BY t.vehicle_id
+"""

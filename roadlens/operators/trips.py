@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import wear
+from roadlens.operators.durability import most_frequent, sample_sums, summed_measures
 from roadlens.operators.features import time_bucket
 from roadlens.settings import DEFAULT_THRESHOLDS, DEFAULT_TIME_BUCKET_SECONDS, Thresholds
 
@@ -56,6 +57,53 @@ def trip_segments(
     )
 
 
+def trip_usage(
+    samples: DataFrame,
+    th: Thresholds = DEFAULT_THRESHOLDS,
+    longest_pause: int = LONGEST_PAUSE_SECONDS,
+    bucket_seconds: int = DEFAULT_TIME_BUCKET_SECONDS,
+) -> DataFrame:
+    """One row per trip: its most frequent predicted surface and style, and the wear it caused.
+
+    ``samples`` carry ``predicted_surface`` and ``predicted_style``.  Trips are those of
+    ``trip_segments``, over all their rows, repeats included.
+    """
+    labels = ["predicted_surface", "predicted_style"]
+    pause = F.make_dt_interval(secs=F.lit(longest_pause))
+    rows = samples.where("vehicle_id is not null and timestamp is not null").withColumn("_bucket", time_bucket(bucket_seconds))
+    rows = rows.repartition("vehicle_id", "_bucket")
+    within = Window.partitionBy("vehicle_id", "_bucket").orderBy("timestamp")
+    after_pause = F.col("timestamp") > F.lag("timestamp").over(within) + pause
+    rows = rows.withColumn("_new", F.coalesce(after_pause.cast("int"), F.lit(0))).withColumn("_part", F.sum("_new").over(within))
+    groups = rows.groupBy("vehicle_id", "_bucket", "_part", *labels).agg(
+        F.min("timestamp").alias("start"), F.max("timestamp").alias("end"), *sample_sums(th)
+    )
+
+    # A part of a trip has a group for each pair of labels; parts are numbered by trip.
+    values = [c for c in groups.columns if c not in ("vehicle_id", "_bucket", "_part", "start", "end")]
+    parts = groups.groupBy("vehicle_id", "_bucket", "_part").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.collect_list(F.struct(*values)).alias("_groups")
+    )
+    in_order = Window.partitionBy("vehicle_id").orderBy("start")
+    starts = F.coalesce(F.col("start") > F.lag("end").over(in_order) + pause, F.lit(True))
+    parts = parts.withColumn("_new", starts.cast("int")).withColumn("_trip", F.sum("_new").over(in_order))
+    trips = parts.select("vehicle_id", "_trip", "start", "end", F.inline("_groups")).groupBy("vehicle_id", "_trip")
+    trips = trips.agg(
+        F.min("start").alias("trip_start"),
+        F.max("end").alias("trip_end"),
+        *summed_measures(),
+        F.collect_list(F.struct(*labels, "n")).alias("_groups"),
+    )
+    return trips.select(
+        "vehicle_id",
+        "trip_start",
+        "trip_end",
+        F.col("total_seconds").alias("rows"),
+        *[most_frequent(F.col("_groups"), label).alias(label) for label in labels],
+        *[index.alias(name) for name, index in wear.wear_columns().items()],
+    )
+
+
 def vehicle_day_wear(df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Suspension and brake wear of each vehicle on each calendar day it drove.
 

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.models import prep
+from roadlens.models import prep, tuning
 from roadlens.models.classifiers import Fitted, LabelModel, fit_archetype, fit_style, fit_surface
 from roadlens.models.store import fit_once, input_digest
 from roadlens.operators import features as fe
+from roadlens.operators import trips
+from roadlens.operators.durability import vehicle_profiles as vehicle_profile_rows
 from roadlens.schema import GROUP_KEYS, KEY_COLUMNS, TELEMETRY_COLUMNS
-from roadlens.plans.common import session_lake
+from roadlens.plans.common import fresh_lake, session_lake, written
 from roadlens.sources.lake import Lake, is_complete, write_table
 from roadlens.sources.telemetry import read_telemetry, table_path
 
@@ -128,6 +130,38 @@ def surface_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def surface_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each road surface is taken for which, over all labelled samples."""
+    labelled = read_telemetry(spark, data_dir).where("road_surface is not null")
+    pairs = surface_model(spark, data_dir).model.transform(labelled).groupBy(F.col("road_surface").alias("true_surface"), "predicted_surface")
+    return pairs.agg(F.count("*").alias("samples"))
+
+
+def archetype_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare archetype forests on vehicles they have not seen; fit and save the best."""
+    rows, lake = vehicle_feature_rows(spark, data_dir), fresh_lake(spark, "archetype_tuning")
+    compared = tuning.compare_archetype_forests(rows, lake.table("matrix"))
+    tuning.fit_chosen(rows, compared).model.save(lake.model("archetype"))
+    return compared
+
+
+def _with_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    samples = surface_model(spark, data_dir).model.transform(read_telemetry(spark, data_dir))
+    return style_model(spark, data_dir).model.transform(samples)
+
+
+def vehicle_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one row per vehicle: its labels, driving measures and predicted labels."""
+    archetypes = archetype_model(spark, data_dir).model.transform(vehicle_feature_rows(spark, data_dir))
+    profiles = vehicle_profile_rows(_with_predictions(spark, data_dir), archetypes)
+    return written(spark, profiles, fresh_lake(spark, "vehicle_profiles").table("vehicles"))
+
+
+def trip_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every trip with its predicted surface and style and the wear it caused."""
+    return written(spark, trips.trip_usage(_with_predictions(spark, data_dir)), fresh_lake(spark, "trip_usage").table("trips"))
+
+
 def style_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return style_model(spark, data_dir).report()
 

@@ -6,7 +6,8 @@ own ``Thresholds`` (or other settings objects) to change them without touching c
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, fields, replace
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,8 @@ class ForestSettings:
     # pass (fewer passes over the data) and node ids kept with the cached rows.
     max_memory_mb: int = 1024
     cache_node_ids: bool = True
+    # Most training rows of each label; None takes all.
+    rows_per_label: int | None = None
 
 
 @dataclass(frozen=True)
@@ -69,6 +72,37 @@ class BoostingSettings:
     subsample: float = 1.0
     parallelism: int = 8
     cache_node_ids: bool = False
+    rows_per_label: int | None = None
+
+
+@dataclass(frozen=True)
+class RunSettings:
+    """What one fleet run can change: cut-offs, wear weights and the three models."""
+
+    thresholds: Thresholds = DEFAULT_THRESHOLDS
+    wear: WearWeights = DEFAULT_WEAR
+    archetype: ForestSettings = ForestSettings()
+    surface: BoostingSettings = BoostingSettings()
+    style: ForestSettings = ForestSettings()
+
+    @classmethod
+    def from_toml(cls, text: str) -> RunSettings:
+        """Settings from a file with a table for each field; what it leaves out keeps its default.
+
+        An unknown table or name is an error, so that a misspelt cut-off is noticed.
+        """
+        given, defaults = tomllib.loads(text), cls()
+        known = {f.name for f in fields(cls)}
+        if set(given) - known:
+            raise ValueError(f"Unknown settings {sorted(set(given) - known)}; known are {sorted(known)}")
+        changed = {}
+        for name, values in given.items():
+            part = getattr(defaults, name)
+            names = {f.name for f in fields(part)}
+            if set(values) - names:
+                raise ValueError(f"Unknown settings {sorted(set(values) - names)} in [{name}]; known are {sorted(names)}")
+            changed[name] = replace(part, **values)
+        return replace(defaults, **changed)
 
 
 @dataclass(frozen=True)

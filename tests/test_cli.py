@@ -4,6 +4,7 @@ import pytest
 
 from roadlens import cli
 from roadlens.operators import features as fe
+from roadlens.operators import merge
 from roadlens.sources.telemetry import read_feed
 
 from . import oracle
@@ -36,3 +37,12 @@ def test_stream_until_caught_up(spark, tiny_dir, scratch_dir):
     got = event_features_view(spark.read.parquet(os.path.join(lake, "tables", "event_features_log")))
     want = fe.event_features(read_feed(spark, tiny_dir).select(*fe.TELEMETRY_COLUMNS))
     oracle.assert_same_rows(oracle.rows_of_spark(got), oracle.rows_of_spark(want), label="cli stream")
+
+
+def test_upsert_stream_fills_a_new_lake(spark, tiny_dir, scratch_dir):
+    folder, lake = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "lake")
+    _stage(spark, tiny_dir, folder, [r[0] for r in read_feed(spark, tiny_dir).select("batch_id").distinct().limit(3).collect()])
+    assert cli.main(["stream", "--job", "upsert", "--feed", folder, "--lake", lake, "--until-caught-up"]) == 0
+    want = merge.latest_per_key(spark.read.parquet(folder))
+    got = spark.read.parquet(os.path.join(lake, "tables", "telemetry")).select(*want.columns)
+    oracle.assert_same_rows(oracle.rows_of_spark(got), oracle.rows_of_spark(want), label="upsert")

@@ -1,13 +1,21 @@
 import os
+from dataclasses import replace
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from roadlens.jobs.fleet import FleetRun, MissingFeatureTable
-from roadlens.schema import VEHICLE_FEATURE_COLUMNS
-from roadlens.settings import BoostingSettings, ForestSettings
+from roadlens.jobs.fleet import STAGES, FleetRun, MissingFeatureTable
+from roadlens.schema import GROUP_KEYS, VEHICLE_FEATURE_COLUMNS, WEAR_COLUMNS
+from roadlens.settings import BoostingSettings, ForestSettings, RunSettings, Thresholds, WearWeights
 from roadlens.sources.lake import Lake
 
+from . import oracle
+
+
+FOREST = ForestSettings(num_trees=10, max_depth=5)
+SMALL_MODELS = RunSettings(archetype=FOREST, surface=BoostingSettings(rounds=3), style=FOREST)
+
 
 def _run(spark, tiny_dir, scratch_dir):
     # Small models: these tests check stage order, tables and laws, not accuracy.
@@ -15,8 +23,7 @@ def _run(spark, tiny_dir, scratch_dir):
         spark,
         os.path.join(tiny_dir, "telemetry.parquet"),
         Lake(os.path.join(scratch_dir, "lake")),
-        forest=ForestSettings(num_trees=10, max_depth=5),
-        boosting=BoostingSettings(rounds=3),
+        SMALL_MODELS,
     )
 
 
@@ -52,3 +59,70 @@ def test_full_run_writes_every_table(spark, tiny_dir, scratch_dir):
     preds = spark.read.parquet(lake.table("predictions"))
     assert preds.count() == spark.read.parquet(lake.table("vehicle_features")).count()
     assert preds.where(F.col("predicted_archetype").isNull()).count() == 0
+
+
+def test_only_stale_stages_run_again(spark, tiny_dir, scratch_dir):
+    copy = os.path.join(scratch_dir, "telemetry.parquet")
+    telemetry = spark.read.parquet(os.path.join(tiny_dir, "telemetry.parquet"))
+    telemetry.write.parquet(copy)
+    run = FleetRun(spark, copy, Lake(os.path.join(scratch_dir, "lake")), SMALL_MODELS)
+    assert run.refresh(["features", "training"]) == ["features", "training"]
+    assert run.refresh() == ["scoring"] and run.refresh() == []
+
+    run.settings = replace(SMALL_MODELS, wear=WearWeights(brake_mean=2.0))
+    assert [s for s in STAGES if not run.is_current(s)] == ["scoring"]
+    run.settings = replace(SMALL_MODELS, surface=BoostingSettings(rounds=2))
+    assert [s for s in STAGES if not run.is_current(s)] == ["training", "scoring"]
+    run.settings = replace(SMALL_MODELS, thresholds=Thresholds(hard_brake=2.0))
+    assert [s for s in STAGES if not run.is_current(s)] == list(STAGES)
+    run.settings = SMALL_MODELS
+    telemetry.limit(5).write.mode("append").parquet(copy)
+    assert [s for s in STAGES if not run.is_current(s)] == list(STAGES)
+
+
+def test_stage_that_broke_off_is_stale(spark, tiny_dir, scratch_dir, monkeypatch):
+    run = _run(spark, tiny_dir, scratch_dir)
+    run.run(["features"])
+    assert run.is_current("features")
+    monkeypatch.setattr(FleetRun, "feature_stage", lambda self: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        run.run(["features"])
+    assert not run.is_current("features")
+
+
+def test_settings_file():
+    read = RunSettings.from_toml("[thresholds]\nhard_brake = 2.5\n[style]\nnum_trees = 7\nrows_per_label = 10")
+    assert (read.thresholds.hard_brake, read.thresholds.high_speed, read.style.num_trees, read.style.rows_per_label) == (2.5, 100.0, 7, 10)
+    assert read.archetype == ForestSettings() and RunSettings.from_toml("") == RunSettings()
+    for wrong in ("[threshold]\nhard_brake = 2", "[thresholds]\nhard_brakes = 2"):
+        with pytest.raises(ValueError, match="Unknown"):
+            RunSettings.from_toml(wrong)
+
+
+def test_run_over_uploads_with_own_cutoffs(spark, scratch_dir):
+    # Made-up uploads, one with a header and a line that is no sample.
+    header = "timestamp,vehicle_id,archetype,road_surface,driving_style,speed_kmh,acceleration,braking_force,vibration_g,engine_rpm,throttle_pct,fuel_rate_lph"
+    kinds = [("a", "urban", "eco"), ("b", "rural", "eco"), ("b", "urban", "moderate")]
+    for v in range(12):
+        kind, surface, style = kinds[v % 3]
+        lines = [f"2026-03-01 08:00:{s:02d},VH{v},{kind},{surface if s < 8 else 'highway'},{style},{s * 11},0.5,{s % 4},{s / 8},{900 + s},{v},1.0" for s in range(12)]
+        os.makedirs(f"{scratch_dir}/uploads/{v % 2}", exist_ok=True)
+        with open(f"{scratch_dir}/uploads/{v % 2}/{v}.csv", "w") as file:
+            file.write("\n".join([header, *lines, "junk"] if v % 2 else lines) + "\n")
+    settings = replace(SMALL_MODELS, thresholds=Thresholds(hard_brake=2.0, harsh_accel=1.5, high_vibration=1.0, high_speed=90.0))
+    run = FleetRun.from_uploads(spark, f"{scratch_dir}/uploads", Lake(f"{scratch_dir}/lake"), settings)
+    assert run.refresh() == list(STAGES)
+    assert spark.read.parquet(run.lake.table("quarantine")).count() == 6
+    again = FleetRun.from_uploads(spark, f"{scratch_dir}/uploads", run.lake, settings)
+    assert again.telemetry().count() == 144 and again.refresh() == []
+    got = run.scored_features().select(*GROUP_KEYS, *WEAR_COLUMNS).collect()
+    con = duckdb.connect()
+    want = con.execute(f"""
+        WITH t AS (SELECT * FROM read_parquet('{run.telemetry_path}/*/*.parquet')), v AS (
+            SELECT vehicle_id, count(*) AS n, count(*) FILTER (vibration_g > 1.0) / count(*) AS rough, count(*) FILTER (braking_force > 2.0) / count(*) AS hard
+            FROM t GROUP BY vehicle_id)
+        SELECT vehicle_id, archetype, road_surface, driving_style,
+               least(10, 2 * avg(vibration_g) + 5 * any_value(rough) + 1.5 * count(*) FILTER (speed_kmh > 90) / any_value(n)),
+               least(10, 1.5 * avg(braking_force) + 8 * any_value(hard)), least(10, avg(engine_rpm) / 1000 + avg(throttle_pct) / 20)
+        FROM t JOIN v USING (vehicle_id) GROUP BY ALL""").fetchall()
+    oracle.assert_same_rows([tuple(r) for r in got], want, label="uploads")
