@@ -6,6 +6,10 @@ neighbouring values meet in an inverted list; the sketch of their union estimate
 they are, and only pairs that may pass are compared on their full sets.  Groups of linked
 documents are found by distributed union-find.
 
+A group of many near copies is not compared pair by pair.  Each document is first compared with
+one partner; what that links is one group, and only documents still apart go on, with more
+partners in every round, until no pair that may pass is left open.
+
 Defined results: a null text and an empty text have an empty set and are linked with nothing;
 a text with fewer words than a shingle is one shingle; documents with equal sets are linked.
 A row without an id is its own group.  An id is expected to name one text.
@@ -17,21 +21,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm import wordscan
 from roadlens.llm.stages import connected, small_enough_to_broadcast, stored
 
-#: Smallest values kept of each set, and how many of them make the inverted lists.
-SKETCH, LISTED = 64, 32
+#: Smallest values kept of each set, by their upper half, and how many make the inverted lists.
+SKETCH, LISTED = 256, 32
 #: Neighbouring values that two documents must share to meet in a list.  Sets of up to
 #: TINY shingles also use shorter runs, which no allowed difference can break up.
 RUN, TINY_RUN, TINY = 4, 2, 16
-#: An inverted list of up to this many documents is compared at once, larger ones by their first
-#: document and then among what is still apart.
-SHORT_LIST = 8
-#: Documents of a long list that one task compares with as many others.
+#: How many times more partners a document is compared with in the next round.
+WIDER = 64
+#: Documents of an inverted list that one task compares with as many others.
 BLOCK = 1000
 #: A value held by this many documents of a block is common there.
 COMMON = 24
@@ -69,14 +72,14 @@ def _sketches(size: int):
             for values in shingle_sets(batch["text"], size):
                 counts.append(len(values))
                 sets.append(int(wordscan.mix(values + np.uint64(len(values))).sum().view(np.int64)))
-                sketches.append(values[:SKETCH].view(np.int64))
-                keys.append(_list_keys(values[:SKETCH], len(values)).view(np.int64) if len(values) else [])
+                sketches.append((values[:SKETCH] >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                keys.append(_list_keys(values, len(values)).view(np.int64) if len(values) else [])
             yield pa.RecordBatch.from_pydict(
                 {
                     "id": batch["id"],
                     "n": pa.array(counts, pa.int64()),
                     "content": pa.array(sets, pa.int64()),
-                    "sketch": pa.array(sketches, pa.list_(pa.int64())),
+                    "sketch": pa.array(sketches, pa.list_(pa.int32())),
                     "keys": pa.array(keys, pa.list_(pa.int64())),
                 }
             )
@@ -121,7 +124,7 @@ def _pairs_allowed(percent: int):
 
 def _lists(column: pa.Array) -> list[np.ndarray]:
     values, at = column.values.to_numpy(), column.offsets.to_numpy()
-    return [values[at[i] : at[i + 1]].view(np.uint64) for i in range(len(at) - 1)]
+    return [values[at[i] : at[i + 1]].view(np.uint32) for i in range(len(at) - 1)]
 
 
 def _shared_counts(sketches: list[np.ndarray]) -> np.ndarray:
@@ -168,26 +171,33 @@ def _apart_but_alike(part, side, n, sketches, percent: int) -> tuple[np.ndarray,
 
 def _seen_by_both(sketches, full: np.ndarray) -> np.ndarray:
     """Values of either sketch up to where the shorter-reaching of the two ends, both counted."""
-    reach = np.array([np.uint64(2**64 - 1) if f else s[-1] for s, f in zip(sketches, full, strict=True)])
+    reach = np.array([np.uint32(2**32 - 1) if f else s[-1] for s, f in zip(sketches, full, strict=True)])
     below = np.stack([np.searchsorted(s, reach, side="right") for s in sketches])  # values of i up to the reach of j
     low = np.where(reach[:, None] <= reach[None, :], below.T, below)
     own = np.broadcast_to(below.diagonal(), below.shape)
     return low + np.where(reach[:, None] <= reach[None, :], own.T, own)
 
 
-def _compared_blocks(percent: int):
+def _compared_blocks(percent: int, width: int):
     """Pairs that may link between different components, inside each block of a list.
 
-    Rows of a block follow each other, and a block is bounded by twice BLOCK documents.
+    Rows of a block follow each other, and a block is bounded by twice BLOCK documents.  Each
+    document names up to ``width`` smaller ids; ``more`` tells whether it has others.
     """
 
-    def of_block(rows: list[tuple]) -> list[tuple[int, int]]:
+    def of_block(rows: list[tuple]) -> list[tuple[int, int, bool]]:
         if len(rows) < 2:
             return []
         side, part, n, sketches, ids = zip(*rows, strict=True)
         i, j = _apart_but_alike(np.array(part), np.array(side), np.array(n), sketches, percent)
         ids = np.array(ids)
-        return list(zip(np.minimum(ids[i], ids[j]).tolist(), np.maximum(ids[i], ids[j]).tolist(), strict=True))
+        low, high = np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])
+        order = np.lexsort((low, high))
+        low, high = low[order], high[order]
+        first = np.searchsorted(high, high)
+        named = np.arange(len(high)) - first < width
+        more = np.searchsorted(high, high, side="right") - first > width
+        return list(zip(low[named].tolist(), high[named].tolist(), more[named].tolist(), strict=True))
 
     def run(batches):
         held, now = [], None
@@ -206,9 +216,36 @@ def _compared_blocks(percent: int):
     return run
 
 
-def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    columns = zip(*pairs, strict=True) if pairs else ([], [])
-    return pa.RecordBatch.from_pydict({k: pa.array(list(v), pa.int64()) for k, v in zip("ab", columns, strict=True)})
+def _pair_batch(pairs: list[tuple[int, int, bool]]) -> pa.RecordBatch:
+    a, b, more = zip(*pairs, strict=True) if pairs else ([], [], [])
+    return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "more": pa.array(more, pa.bool_())})
+
+
+def _smallest_partners(pairs: DataFrame, width: int) -> DataFrame:
+    """Up to ``width`` partners ``a`` of each document ``b``; ``more`` is kept or set if others remain."""
+    order, all_of_b = Window.partitionBy("b").orderBy("a"), Window.partitionBy("b")
+    pairs = pairs.withColumns({"_rank": F.row_number().over(order), "_all": F.count("*").over(all_of_b)})
+    return pairs.where(F.col("_rank") <= width).select("a", "b", (F.col("more") | (F.col("_all") > width)).alias("more"))
+
+
+def _open_pairs(listed: DataFrame, distinct: DataFrame, parts: DataFrame, percent: int, width: int) -> DataFrame:
+    """Pairs that may link and whose documents are still in different components."""
+    members = listed.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("length") / BLOCK).cast("int")
+    mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    # Every two blocks of a list meet once; side 2 marks a block that meets itself.
+    members = members.join(apart, "key", "left_semi").select("key", "id", "component", mine.alias("mine"), blocks.alias("blocks"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "key",
+        "id",
+        "component",
+        (F.least("mine", "other") * F.col("blocks") + F.greatest("mine", "other")).alias("block"),
+        F.when(F.col("mine") == F.col("other"), 2).otherwise((F.col("mine") > F.col("other")).cast("int")).alias("side"),
+    )
+    members = members.join(distinct.select("id", "n", "sketch"), "id").repartition("key", "block").sortWithinPartitions("key", "block")
+    pairs = members.mapInArrow(_compared_blocks(percent, width), "a long, b long, more boolean")
+    return _smallest_partners(pairs.groupBy("a", "b").agg(F.bool_or("more").alias("more")), width)
 
 
 def _confirmed(size: int, percent: int):
@@ -242,7 +279,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     group) and ``kept`` (true for that document).
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    schema = "id long, n long, content long, sketch array<long>, keys array<long>"
+    schema = "id long, n long, content long, sketch array<int>, keys array<long>"
     sketches = stored(docs.mapInArrow(_sketches(shingle_words), schema), "sketches")
     # Equal sets are one document from here on, so exact copies cost nothing.
     content = sketches.where("n > 0 and id is not null").groupBy("content").agg(F.min("id").alias("first"))
@@ -252,37 +289,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     listed = distinct.select("id", F.explode(F.array_distinct("keys")).alias("key"))
     lists = listed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("length")).where("length > 1")
     listed = stored(listed.join(lists, "key"), "lists")
-    short = listed.where(F.col("length") <= SHORT_LIST)
-    pairs = (
-        listed.select(F.col("first").alias("a"), F.col("id").alias("b"))
-        .union(short.select("key", F.col("id").alias("a")).join(short.select("key", F.col("id").alias("b")), "key").select("a", "b"))
-        .where("a < b")
-        .distinct()
-    )
+    # Most groups gather around the first documents of their lists.
+    pairs = listed.select(F.col("first").alias("a"), F.col("id").alias("b")).where("a < b").distinct()
     a, b = (distinct.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
     near = pairs.join(a, "a").join(b, "b").mapInArrow(_pairs_allowed(percent), "a long, b long")
-    links = stored(_confirm(stored(near, "pairs"), docs, shingle_words, percent), "links")
-
-    # Long lists may still hold links between documents that are not like the first one.
-    parts = stored(connected(links), "parts")
-    long_lists = listed.where(F.col("length") > SHORT_LIST).join(parts, "id", "left")
-    long_lists = long_lists.withColumn("component", F.coalesce("component", "id"))
-    apart = long_lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    blocks = F.ceil(F.col("length") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    # Every two blocks of a list meet once; side 2 marks a block that meets itself.
-    members = long_lists.join(apart, "key", "left_semi").select("key", "id", "component", mine.alias("mine"), blocks.alias("blocks"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "key",
-        "id",
-        "component",
-        (F.least("mine", "other") * F.col("blocks") + F.greatest("mine", "other")).alias("block"),
-        F.when(F.col("mine") == F.col("other"), 2).otherwise((F.col("mine") > F.col("other")).cast("int")).alias("side"),
-    )
-    members = members.join(distinct.select("id", "n", "sketch"), "id").repartition("key", "block").sortWithinPartitions("key", "block")
-    rest = members.mapInArrow(_compared_blocks(percent), "a long, b long").distinct()
-    more = _confirm(stored(rest, "pairs"), docs, shingle_words, percent)
-    parts = connected(links.union(more)).toDF("first", "component")
+    tested = stored(_smallest_partners(near.withColumn("more", F.lit(True)), 1), "pairs")
+    links = stored(_confirm(tested.select("a", "b"), docs, shingle_words, percent), "links")
+
+    width, more = 1, True
+    while more:
+        parts = stored(connected(links), "parts")
+        still_open = stored(_open_pairs(listed, distinct, parts, percent, width), "pairs")
+        more = not still_open.where("more").isEmpty()
+        untested = still_open.select("a", "b").join(tested, ["a", "b"], "left_anti")
+        links = links.union(stored(_confirm(untested, docs, shingle_words, percent), "links"))
+        tested, width = tested.union(still_open), width * WIDER
+    parts = connected(links).toDF("first", "component")
 
     groups = content.join(parts, "first", "left").select("content", F.coalesce("component", "first").alias("component"))
     return (
