@@ -32,8 +32,9 @@ SKETCH, LISTED = 256, 32
 #: Neighbouring values that two documents must share to meet in a list.  Sets of up to
 #: TINY shingles also use shorter runs, which no allowed difference can break up.
 RUN, TINY_RUN, TINY = 4, 2, 16
-#: How many times more partners a document is compared with in the next round.
-WIDER = 64
+#: Partners that a document still apart is compared with in one round, and how many times more
+#: in the next one.
+PARTNERS = 64
 #: Documents of an inverted list that one task compares with as many others.
 BLOCK = 1000
 #: A value held by this many documents of a block is common there.
@@ -296,15 +297,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     tested = stored(_smallest_partners(near.withColumn("more", F.lit(True)), 1), "pairs")
     links = stored(_confirm(tested.select("a", "b"), docs, shingle_words, percent), "links")
 
-    width, more = 1, True
+    parts, width, more = stored(connected(links), "parts"), PARTNERS, True
     while more:
-        parts = stored(connected(links), "parts")
         still_open = stored(_open_pairs(listed, distinct, parts, percent, width), "pairs")
         more = not still_open.where("more").isEmpty()
         untested = still_open.select("a", "b").join(tested, ["a", "b"], "left_anti")
-        links = links.union(stored(_confirm(untested, docs, shingle_words, percent), "links"))
-        tested, width = tested.union(still_open), width * WIDER
-    parts = connected(links).toDF("first", "component")
+        found = stored(_confirm(untested, docs, shingle_words, percent), "links")
+        if not found.isEmpty():
+            links = links.union(found)
+            parts = stored(connected(links), "parts")
+        tested, width = tested.union(still_open), width * PARTNERS
+    parts = parts.toDF("first", "component")
 
     groups = content.join(parts, "first", "left").select("content", F.coalesce("component", "first").alias("component"))
     return (

@@ -169,3 +169,35 @@ def test_rows_without_an_id_are_kept(spark):
     assert near_duplicates.near_duplicates(docs).where("kept").count() == 3
     assert fingerprints.compare_with_next(docs).count() == 3
     assert np.isin([r["shard"] for r in sharding.interleaved_shards(docs, 3).collect()], [0, 1, 2]).all()
+
+
+def test_crowded_groups_keep_every_link_with_few_comparisons(spark, monkeypatch):
+    # Copies that drift apart step by step, and others that stay just below the limit.
+    draw = random.Random(8)
+    words = [f"w{draw.randrange(10**6)}" for _ in range(200)]
+    texts, now = [], list(words)
+    for _ in range(120):
+        now[draw.randrange(200)] = f"x{draw.randrange(10**6)}"
+        texts.append(" ".join(now))
+    for _ in range(80):
+        apart = list(words)
+        for place in draw.sample(range(200), 9):
+            apart[place] = f"y{draw.randrange(10**6)}"
+        texts.append(" ".join(apart))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(196)} for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(group.copy(), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+
+    compared, confirm = [], near_duplicates._confirm
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {i: r["component_id"] for i, r in by_id(near_duplicates.near_duplicates(docs)).items()} == dict(enumerate(group))
+    assert sum(compared) <= 10 * len(texts)
