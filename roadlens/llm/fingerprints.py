@@ -5,9 +5,10 @@ Two lookups then give the hash of any span, so spans of any length compare in co
 and the longest stretch that two texts share from given places is found by binary search.
 Hashes are taken modulo two primes, about 62 bits together.
 
-A fingerprint is text: the length, the hash of the whole, and span hashes at fixed steps from
-the front and from the back.  Its likeness to another is the share of the longer text that
-both have in common at the front and at the back, found by binary search over those hashes.
+A fingerprint is text: the length, the hash of the whole, and the smallest span hashes of a
+span that slides over the whole text.  Content alone chooses these, so an edit changes only the
+spans that it touches, and a passage counts wherever it stands.  The likeness of two
+fingerprints estimates the share of spans that both texts have in common.
 
 Defined results: a null text counts as empty; equal texts have equal fingerprints and a
 likeness of 1; two empty texts are alike, an empty and a full one are not.
@@ -15,8 +16,6 @@ likeness of 1; two empty texts are alike, an empty and a full one are not.
 
 from __future__ import annotations
 
-import numpy as np
-
 import base64
 import hashlib
 
@@ -27,11 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadlens.llm.stages import in_id_ranges
+from roadlens.llm.wordscan import mix
 
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (911_382_323, 972_663_749)
-#: Lengths at which a fingerprint samples the prefix array; long ones grow by a fifth.
-STEPS = np.unique(np.floor(1.2 ** np.arange(140)).astype(np.int64))
+#: Characters of the sliding span, the span hashes that a fingerprint keeps, and bytes of each.
+SPAN, KEPT, KEPT_BYTES = 16, 128, 6
 
 _MODULI = np.array([[p] for p in PRIMES], dtype=np.uint64)
 
@@ -84,39 +84,42 @@ class PrefixHashes:
         return low
 
     def fingerprint(self) -> str:
-        """``length.hash.samples``: hex, hex, and base64 of 3 bytes for each step, front then back."""
-        steps = STEPS[: np.searchsorted(STEPS, self.length)]
-        none = np.zeros(len(steps), dtype=np.int64)
-        samples = np.concatenate([self.spans(none, steps), self.spans(self.length - steps, none + self.length)])
-        packed = samples.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :3].tobytes()
-        return f"{self.length:x}.{self.span(0, self.length):016x}.{base64.b64encode(packed).decode()}"
+        """``length.hash.spans``: hex, hex, and base64 of the smallest scattered span hashes."""
+        kept = self._smallest_spans().astype(">u8").view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].tobytes()
+        return f"{self.length:x}.{self.span(0, self.length):016x}.{base64.b64encode(kept).decode()}"
+
+    def _smallest_spans(self) -> np.ndarray:
+        """The span slides in before the first character and out after the last, so short texts have spans too."""
+        if not self.length:
+            return np.zeros(0, dtype=np.uint64)
+        last = np.arange(1, self.length + SPAN)
+        hashes = mix(self.spans(np.maximum(last - SPAN, 0), np.minimum(last, self.length)))
+        few = 4 * KEPT
+        smallest = np.unique(np.partition(hashes, few)[:few] if len(hashes) > few else hashes)
+        if len(smallest) < KEPT and len(hashes) > few:  # very repetitive text
+            smallest = np.unique(hashes)
+        return smallest[:KEPT]
 
 
 def likeness(one: str, other: str) -> float:
-    """Share of the longer text that two fingerprints show as common to both, from 0 to 1."""
-    (n, whole, a), (m, other_whole, b) = one.split("."), other.split(".")
-    if (n, whole) == (m, other_whole):
-        return 1.0
-    longer = max(int(n, 16), int(m, 16))
-    (front, back), (other_front, other_back) = (_halves(x) for x in (a, b))
-    return min(1.0, (_shared(front, other_front) + _shared(back, other_back)) / longer)
+    """Share of both texts' spans that the other one has too, from 0 to 1.
 
-
-def _halves(samples: str) -> tuple[bytes, bytes]:
-    data = base64.b64decode(samples)
-    return data[: len(data) // 2], data[len(data) // 2 :]
+    Estimated from the span hashes up to the largest that both fingerprints would hold; exact
+    for short texts, and within about 0.1 for long ones.
+    """
+    (*same, a), (*other_same, b) = one.split("."), other.split(".")
+    if same == other_same:
+        return 1.0
+    a, b = _kept_spans(a), _kept_spans(b)
+    reached = min((spans[-1] for spans in (a, b) if len(spans) == KEPT), default=None)
+    if reached is not None:
+        a, b = ([span for span in spans if span <= reached] for spans in (a, b))
+    return 2 * len(set(a) & set(b)) / max(1, len(a) + len(b))
 
 
-def _shared(one: bytes, other: bytes) -> int:
-    """The longest sampled length at which both agree; shorter ones then agree as well."""
-    low, high = 0, min(len(one), len(other)) // 3
-    while low < high:
-        middle = (low + high + 1) // 2
-        if one[3 * middle - 3 : 3 * middle] == other[3 * middle - 3 : 3 * middle]:
-            low = middle
-        else:
-            high = middle - 1
-    return int(STEPS[low - 1]) if low else 0
+def _kept_spans(packed: str) -> list[bytes]:
+    data = base64.b64decode(packed)
+    return [data[k : k + KEPT_BYTES] for k in range(0, len(data), KEPT_BYTES)]
 
 
 def compare_with_next(docs: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -155,17 +158,20 @@ def _compared(batches):
             if done:
                 break
             text = text or ""
-            following = (doc_id, text, PrefixHashes(text))
+            hashes = PrefixHashes(text)
+            following = (doc_id, text, hashes, hashes.fingerprint())
             if held:
                 rows.append(_row(*held, *following[1:]))
             held, done = following, closing
         yield pa.RecordBatch.from_pylist(rows, schema=_COMPARED)
 
 
-def _row(doc_id: int | None, text: str, hashes: PrefixHashes, following: str, next_hashes: PrefixHashes) -> dict:
+def _row(
+    doc_id: int | None, text: str, hashes: PrefixHashes, mine: str, following: str, next_hashes: PrefixHashes, next_one: str
+) -> dict:
     half = len(text) // 2
     edited = text[: len(text) - half] + following[:half]
-    mine, other = hashes.fingerprint(), PrefixHashes(edited).fingerprint()
+    other = PrefixHashes(edited).fingerprint()
     return {
         "doc_id": doc_id,
         "n_chars": len(text),
@@ -173,7 +179,7 @@ def _row(doc_id: int | None, text: str, hashes: PrefixHashes, following: str, ne
         "fingerprint": mine,
         "edited_fingerprint": other,
         "near_edited": likeness(mine, other),
-        "near_next": likeness(mine, next_hashes.fingerprint()),
+        "near_next": likeness(mine, next_one),
         "common_next": hashes.common_extension(0, next_hashes, 0),
     }
 

@@ -7,7 +7,7 @@ in buckets, so neither a large source nor the whole order passes through one tas
 
 Defined results: shard sizes differ by one row at most; rows without a source form a source
 of their own; a null text counts as empty; equal rows are placed separately; an empty table
-stays empty.
+stays empty; columns named ``shard`` or ``slot`` are replaced.
 """
 
 from __future__ import annotations
@@ -47,6 +47,7 @@ def interleaved_shards(docs: DataFrame, shards: int = 40, seed: int = 11) -> Dat
 
     ``docs`` has ``doc_id`` and ``source`` and any other columns.
     """
+    docs = docs.drop("shard", "slot")
     buckets = max(1, docs.count() // RANKED_TOGETHER)
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     content = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])

@@ -95,6 +95,21 @@ def test_fingerprints_locate_shared_stretches(docs):
         assert found[i]["edited_fingerprint"] == fingerprints.PrefixHashes(edited).fingerprint()
 
 
+def test_likeness_follows_scattered_edits_and_shifts():
+    draw = random.Random(3)
+    text, other = ("".join(draw.choices("abcdefghij klmnop", k=10_000)) for _ in range(2))
+
+    def like(a: str, b: str) -> float:
+        return fingerprints.likeness(*(fingerprints.PrefixHashes(t).fingerprint() for t in (a, b)))
+
+    assert like(text, text[:500] + "Z" + text[501:9500] + "Z" + text[9501:]) > 0.95
+    assert like(text, f"<{text}>") > 0.95
+    assert like(text, text[:5000] + other[:5000]) == pytest.approx(0.5, abs=0.15)
+    assert like(text, text[5000:] + text[:5000]) > 0.95
+    assert like(text, other) < 0.02 and like("", text) == 0 and like("", "") == 1
+    assert 0 < like("abc", "abd") < 1 and like("ab" * 5000, "ab" * 4000) > 0.95
+
+
 def test_near_copies_of_lines_leave_one(spark):
     line = "The quick brown fox jumps over the lazy dog while seven wizards mix a very odd potion in the old tower tonight"
     texts = [(1, f"{line}\nalone here"), (2, f"{line} again\n\n{line}"), (3, None), (4, ""), (5, "something else entirely on this line")]
@@ -161,7 +176,13 @@ def test_shards_are_equal_in_rows_and_sources(spark):
     ],
 )
 def test_empty_tables_stay_empty(spark, work):
-    assert work(spark.createDataFrame([], SCHEMA.replace("shard", "other"))).count() == 0
+    assert work(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_clashing_columns_are_replaced(docs):
+    found = sharding.interleaved_shards(docs.withColumn("slot", F.lit("own")), 3)
+    assert found.columns == ["doc_id", "text", "source", "shard", "slot"]
+    assert {r["shard"] for r in found.collect()} == {0, 1, 2}
 
 
 def test_rows_without_an_id_are_kept(spark):
