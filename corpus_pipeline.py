@@ -30,8 +30,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    found = phrase_index.with_matches(docs, table(spark, data_dir, "benchmark"))
-    return found.where(F.size("matches") == 0).select(docs.columns)
+    # A row without an id is known by its text.
+    key = F.struct("doc_id", F.xxhash64("text")).alias("key")
+    found = phrase_index.search(phrase_index.build_index(docs.select(key, "text")), table(spark, data_dir, "benchmark"))
+    leaked = stored(found.where(F.size("matches") > 0).select("key.*").toDF("leaked_id", "leaked_text").distinct(), "leaked")
+    same = F.col("doc_id").eqNullSafe(F.col("leaked_id")) & (F.xxhash64("text") == F.col("leaked_text"))
+    return docs.join(leaked, same, "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

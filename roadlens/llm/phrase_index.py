@@ -1,34 +1,37 @@
-"""Find test items inside training documents with a distributed positional index.
+"""Find test items inside training documents with a stored positional index.
 
-The index is cut by document: every task holds, for its own documents, the positions of each
-term that the test items use.  A phrase is looked up from its rarest term there: the places
-of that term, shifted by its offset in the phrase, are kept only where every other term
-stands at its own offset.  A proximity search asks for all terms within some distance instead.
+``build_index`` writes the index once.  Each of its rows covers a few megabytes of documents and
+holds their terms with the positions of each.  ``search`` reads that table and no text, so any
+number of test sets can be searched.  A phrase is looked up from its rarest term: the places of
+that term, shifted by its offset in the phrase, are kept only where every other term stands at
+its own offset.  A proximity search asks for all terms within some distance instead.
 
-Test items travel to the tasks in blocks of a bounded number of words, so a test set of any
-size is searched, one pass over the index per block.
+Test items travel to the tasks in blocks of a bounded number of words, one pass over the index
+per block, and only what they hit is kept between passes.
 
 Defined results: a null text has no words; an item without words matches nothing; an item
-shorter than a window is one window; rows are judged one by one, so repeated rows agree; a
-column named ``n_words`` or ``matches`` is replaced.
+shorter than a window is one window; rows are judged one by one, so repeated rows agree;
+columns named ``n_words``, ``matches`` or ``nearby`` are replaced.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from roadlens.llm import wordscan
+from roadlens.llm.stages import stored
 
 #: Words of test items that one pass searches for.
 BLOCK_WORDS = 2_000_000
-MATCH = "item_id string, begin int, end int"
+_HITS = "segment long, row int, item_id string, begin int, end int, near boolean"
 
 
 class Phrases(NamedTuple):
@@ -55,16 +58,23 @@ def phrases_of(texts: list[str | None], window: int) -> tuple[np.ndarray, list[P
 
 
 class PositionalIndex:
-    """Positions of the given terms in some documents, which lie one after another."""
-
-    def __init__(self, words: wordscan.Words, terms: np.ndarray):
-        place = np.minimum(np.searchsorted(terms, words.hash), len(terms) - 1)
-        self.term = np.where(terms[place] == words.hash, place, -1)
-        self.document = np.repeat(np.arange(len(words.counts)), words.counts)
-        at = np.flatnonzero(self.term >= 0)
-        self.positions = at[np.argsort(self.term[at], kind="stable")]
-        self.counts = np.bincount(self.term[at], minlength=len(terms))
+    """Positions of the wanted terms in the documents of one index row, which lie one after another.
+
+    ``known`` are the terms of that row, ``counts`` how often each occurs and ``places`` where,
+    term after term; ``sizes`` are the words of each document.
+    """
+
+    def __init__(self, sizes: np.ndarray, known: np.ndarray, counts: np.ndarray, places: np.ndarray, wanted: np.ndarray):
+        at = np.minimum(np.searchsorted(known, wanted), max(0, len(known) - 1))
+        self.counts = np.where(known[at] == wanted, counts[at], 0) if len(known) else np.zeros(len(wanted), np.int64)
         self.starts = np.cumsum(self.counts) - self.counts
+        if len(known):
+            there = (np.cumsum(counts) - counts)[at] - self.starts
+            places = places[np.repeat(there, self.counts) + np.arange(self.counts.sum())]
+        self.positions = places.astype(np.int64)
+        self.document = np.repeat(np.arange(len(sizes)), sizes)
+        self.term = np.full(len(self.document), -1)
+        self.term[self.positions] = np.repeat(np.arange(len(wanted)), self.counts)
 
     def _rarest(self, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Phrases whose terms all occur, as often as their rarest term; its offset; its positions."""
@@ -92,14 +102,16 @@ class PositionalIndex:
     def within(self, phrases: Phrases, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Places of a phrase's rarest term that have all its other terms at most ``reach`` words away."""
         phrase, _, centre = self._rarest(phrases)
+        by_count = np.argsort(self.counts[phrases.terms], axis=1, kind="stable")
         begin, end = centre.copy(), centre + 1
-        key = self.term[self.positions].astype(np.int64) * (len(self.term) + 1) + self.positions
-        for k in range(phrases.terms.shape[1]):
-            wanted = phrases.terms[phrase, k].astype(np.int64) * (len(self.term) + 1) + centre
+        apart = len(self.term) + reach + 1  # neighbours of different terms are never in reach
+        key = self.term[self.positions] * apart + self.positions
+        for k in range(1, phrases.terms.shape[1]):
+            wanted = phrases.terms[phrase, by_count[phrase, k]] * apart + centre
             after = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
             choices = np.stack([after, np.maximum(after - 1, 0)])
             far = np.abs(key[choices] - wanted)
-            far[self.document[self.positions[choices]] != self.document[centre]] = len(self.term) + reach
+            far[self.document[self.positions[choices]] != self.document[centre]] = apart
             best = far.argmin(axis=0)
             keep = far[best, np.arange(len(best))] <= reach
             near = self.positions[choices[best, np.arange(len(best))]]
@@ -118,57 +130,105 @@ def _joined(item: np.ndarray, begin: np.ndarray, end: np.ndarray, document: np.n
     return item[first], begin[first], np.maximum.reduceat(end, first) if len(first) else end, document[first]
 
 
-def _search(item_ids: list, terms: np.ndarray, phrases: list[Phrases], reach: int | None, schema: pa.Schema):
+def _index_rows(batches):
+    segment = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for words in wordscan.scan(batch["text"], wordscan.LETTERS):
+            places = np.argsort(words.hash, kind="stable")
+            terms, counts = np.unique(words.hash, return_counts=True)
+            of_documents = [batch["document"].slice(words.first, len(words.counts)), pa.array(words.counts, pa.int64())]
+            documents = pa.StructArray.from_arrays(of_documents, ["document", "n_words"])
+            lists = [terms.astype("<u8"), counts.astype("<u4"), places.astype("<u4")]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([segment], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents),
+                    *[pa.array([values.tobytes()], pa.binary()) for values in lists],
+                ],
+                ["segment", "documents", "terms", "counts", "places"],
+            )
+            segment += 1
+
+
+def build_index(docs: DataFrame) -> DataFrame:
+    """Store the positions of all terms of ``docs``, which has a ``text`` and at least one more column.
+
+    The index keeps the other columns, to name the documents that a search finds.
+    """
+    others = [c for c in docs.columns if c not in ("text", "n_words", "matches", "nearby")]
+    docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("document"), "text")
+    documents = StructType([docs.schema["document"]]).add("n_words", "long")
+    schema = StructType().add("segment", "long").add("documents", ArrayType(documents))
+    for name in ("terms", "counts", "places"):
+        schema = schema.add(name, "binary")
+    return stored(docs.mapInArrow(_index_rows, schema), "phrase-index")
+
+
+def _hits(item_ids: list, terms: np.ndarray, phrases: list[Phrases], reach: int | None):
     names = pa.array([None if i is None else str(i) for i in item_ids], pa.string())
 
     def run(batches):
         for batch in batches:
-            counts, item, begin, end, row = [], [], [], [], []
-            for words in wordscan.scan(batch["text"], wordscan.LETTERS):
-                counts.append(words.counts)
-                if not len(terms) or not len(words.hash):
+            for segment, sizes, *lists in zip(*batch.columns, strict=True):
+                known, counts, places = (np.frombuffer(v.as_buffer(), k) for v, k in zip(lists, ("<u8", "<u4", "<u4"), strict=True))
+                if not len(known) or not len(terms):
                     continue
-                index = PositionalIndex(words, terms)
-                found = [index.exact(p) if reach is None else index.within(p, reach) for p in phrases]
-                i, b, e = (np.concatenate(x) for x in zip(*found, strict=True))
-                i, b, e, d = _joined(i, b, e, index.document[b])
-                item.append(i), begin.append(b - words.at[d]), end.append(e - words.at[d]), row.append(d + words.first)
-            item, begin, end, row = (np.concatenate(x).astype(np.int64) if x else np.zeros(0, np.int64) for x in (item, begin, end, row))
-            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(batch)))]).astype(np.int32)
-            fields = [names.take(pa.array(item)), pa.array(begin, pa.int32()), pa.array(end, pa.int32())]
-            found = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(fields, ["item_id", "begin", "end"]))
-            made = {"n_words": pa.array(np.concatenate([*counts, []]).astype(np.int64)), "_found": found}
-            yield pa.RecordBatch.from_arrays([made.get(f.name, batch[f.name] if f.name not in made else None) for f in schema], schema.names)
+                sizes = sizes.values.to_numpy()
+                index = PositionalIndex(sizes, known, counts.astype(np.int64), places, terms)
+                first = np.cumsum(sizes) - sizes
+                for near in (False, True) if reach is not None else (False,):
+                    found = [index.within(p, reach) if near else index.exact(p) for p in phrases]
+                    item, begin, end = (np.concatenate(x) for x in zip(*found, strict=True))
+                    item, begin, end, row = _joined(item, begin, end, index.document[begin])
+                    places_in_text = [pa.array(x - first[row], pa.int32()) for x in (begin, end)]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(np.full(len(row), segment.as_py()), pa.int64()),
+                            pa.array(row, pa.int32()),
+                            names.take(pa.array(item, pa.int64())),
+                            *places_in_text,
+                            pa.array(np.full(len(row), near)),
+                        ],
+                        ["segment", "row", "item_id", "begin", "end", "near"],
+                    )
 
     return run
 
 
-def with_matches(docs: DataFrame, items: DataFrame, window: int = 10, reach: int | None = None, keep_text: bool = True) -> DataFrame:
-    """Add ``n_words`` and ``matches`` to documents with a ``text``.
-
-    ``items`` has ``item_id`` and ``text``.  ``matches`` lists where runs of ``window`` words of
-    an item occur: item, first word and end, in words of the document, with touching runs of
-    an item joined.  With ``reach``, the words of a run may stand in any order, all within that
-    many words of the rarest one.
-    """
-    docs = docs.drop("n_words", "matches").withColumn("matches", F.array().cast(f"array<struct<{_fields()}>>"))
-    blocks, ids, texts, words = [], [], [], 0
+def _blocks(items: DataFrame) -> Iterator[tuple[list, list]]:
+    """Ids and texts of the items, in blocks of about ``BLOCK_WORDS`` words; at least one block."""
+    ids, texts, words = [], [], 0
     for item in items.select("item_id", "text").toLocalIterator():
-        ids.append(item["item_id"]), texts.append(item["text"])
-        words += len(item["text"] or "") // 2 + 1
         if words >= BLOCK_WORDS:
-            blocks.append((ids, texts))
+            yield ids, texts
             ids, texts, words = [], [], 0
-    for ids, texts in [*blocks, (ids, texts)]:
-        schema = StructType(docs.drop("n_words").schema.fields).add("n_words", "long").add("_found", docs.schema["matches"].dataType)
-        search = _search(ids, *phrases_of(texts, window), reach, to_arrow_schema(schema))
-        docs = docs.drop("n_words").mapInArrow(search, schema)
-        docs = docs.withColumn("matches", F.concat("matches", "_found")).drop("_found")
-    return docs if keep_text else docs.drop("text")
+        ids.append(item["item_id"]), texts.append(item["text"])
+        words += len(item["text"] or "") // 2 + 1
+    yield ids, texts
 
 
-def _fields() -> str:
-    return ", ".join(f"{name}: {kind}" for name, kind in (field.split() for field in MATCH.split(", ")))
+def search(index: DataFrame, items: DataFrame, window: int = 10, reach: int | None = None) -> DataFrame:
+    """All indexed documents with ``n_words``, ``matches`` and ``nearby``.
+
+    ``items`` has ``item_id`` and ``text``.  ``matches`` lists where runs of ``window`` words of
+    an item occur: item, first word and end, in words of the document, with touching runs of
+    an item joined.  With ``reach``, ``nearby`` lists in the same way where the words of a run
+    stand in any order, all within that many words of the rarest one.
+    """
+    lists = index.select("segment", F.col("documents.n_words").alias("sizes"), "terms", "counts", "places")
+    hits = None
+    for ids, texts in _blocks(items):
+        found = stored(lists.mapInArrow(_hits(ids, *phrases_of(texts, window), reach), _HITS), "phrase-hits")
+        hits = found if hits is None else hits.union(found)
+    match = F.struct("item_id", "begin", "end")
+    hits = hits.groupBy("segment", "row").agg(
+        F.collect_list(F.when(~F.col("near"), match)).alias("matches"), F.collect_list(F.when(F.col("near"), match)).alias("nearby")
+    )
+    none = F.array().cast(hits.schema["matches"].dataType)
+    documents = index.select("segment", F.posexplode("documents").alias("row", "at"))
+    return documents.join(hits, ["segment", "row"], "left").select(
+        "at.document.*", "at.n_words", *[F.coalesce(c, none).alias(c) for c in ("matches", "nearby")]
+    )
 
 
 def words_covered(matches: Column) -> Column:

@@ -67,11 +67,16 @@ def token_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents repeat ten consecutive words of a benchmark item, and how much of them."""
+    """Which documents repeat ten consecutive words of a benchmark item, and how much of them.
+
+    ``loose_items`` are items that never occur word for word, but with ten consecutive words
+    close together in another order or with others between them.
+    """
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    found = phrase_index.with_matches(docs, table(spark, data_dir, "benchmark"), window=10, keep_text=False)
-    items = F.array_sort(F.array_distinct(F.col("matches.item_id")))
-    found = found.select("doc_id", "n_words", phrase_index.words_covered(F.col("matches")).alias("n_hit"), items.alias("items"), "matches")
+    found = phrase_index.search(phrase_index.build_index(docs), table(spark, data_dir, "benchmark"), window=10, reach=10)
+    items, loose = (F.array_sort(F.array_distinct(F.col(f"{places}.item_id"))) for places in ("matches", "nearby"))
+    hit = phrase_index.words_covered(F.col("matches"))
+    found = found.select("doc_id", "n_words", hit.alias("n_hit"), items.alias("items"), "matches", F.array_except(loose, items).alias("loose_items"))
     return found.select(
         "doc_id",
         "n_words",
@@ -80,6 +85,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
         "matches",
+        "loose_items",
     )
 
 

@@ -73,12 +73,38 @@ def test_phrases_are_found_exactly_and_nearby(spark, docs):
     text = rows()[3][1].split()
     items = [("long", " ".join(text[5:20]).lower()), ("short", "one two"), ("none", None), ("loose", f"{text[14]} {text[10]} {text[12]}")]
     items = spark.createDataFrame(items, "item_id string, text string")
-    found = by_id(phrase_index.with_matches(docs, items))
+    index = phrase_index.build_index(docs.withColumn("matches", F.lit("own")))
+    found = by_id(phrase_index.search(index, items))
     assert [tuple(m) for m in found[3]["matches"]] == [("long", 5, 20)]
     assert [i for i, r in found.items() if "short" in [m[0] for m in r["matches"]]] == [15, 16, 17]
     assert found[11]["matches"] == [] and found[11]["n_words"] == 0 and found[3]["shard"] == "own"
-    near = by_id(phrase_index.with_matches(docs, items, reach=4))
-    assert "loose" in [m[0] for m in near[3]["matches"]]
+    near = by_id(phrase_index.search(index, items, reach=4))
+    assert {i: r["matches"] for i, r in near.items()} == {i: r["matches"] for i, r in found.items()}
+    assert "loose" in [m[0] for m in near[3]["nearby"]] and near[11]["nearby"] == []
+
+
+def test_search_in_blocks_matches_brute_force(spark, docs, monkeypatch):
+    draw = random.Random(6)
+    texts = {i: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower()) for i, t, *_ in rows()}
+    items = {"none": [], "short": ["one", "two"]}
+    for k in range(12):
+        source = texts[draw.choice([0, 1, 2, 3, 10])]
+        start = draw.randrange(len(source) - 14)
+        items[f"item{k}"] = source[start : start + 14] if k % 2 else draw.sample(source[start : start + 14], 14)
+    monkeypatch.setattr(phrase_index, "BLOCK_WORDS", 60)
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id string, text string")
+    found = by_id(phrase_index.search(phrase_index.build_index(docs), table, window=10, reach=10))
+    for i, words in texts.items():
+        exact, near, wide = set(), set(), set()
+        for item, of_item in items.items():
+            size = min(10, len(of_item))
+            for run in (of_item[k : k + size] for k in range(len(of_item) - size + 1) if size):
+                exact |= {item} if any(words[k : k + size] == run for k in range(len(words))) else set()
+                near |= {item} if any(set(run) <= set(words[max(0, k - 5) : k + 6]) for k in range(len(words))) else set()
+                wide |= {item} if any(set(run) <= set(words[max(0, k - 10) : k + 11]) for k in range(len(words))) else set()
+        assert exact == {m[0] for m in found[i]["matches"]}
+        # Words within five of one place are within ten of each other.
+        assert near | exact <= {m[0] for m in found[i]["nearby"]} <= wide
 
 
 def test_fingerprints_locate_shared_stretches(docs):
