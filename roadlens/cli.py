@@ -33,7 +33,7 @@ STREAM_JOBS = ("dedup", "alerts", "event_features", "latest_state", "surface_sty
 def _writer(job: str, spark: SparkSession, folder: str, lake: Lake, files_per_trigger: int):
     stream = st.feed_stream(spark, folder, files_per_trigger)
     if job == "dedup":
-        return st.drop_feed_copies(stream).writeStream.format("parquet").option("path", lake.table("kept_messages"))
+        return stream.writeStream.foreachBatch(st.feed_copy_sink(lake.table("kept_messages"), lake.table("seen_messages")))
     if job == "alerts":
         return (
             st.hard_brake_candidates(stream)
