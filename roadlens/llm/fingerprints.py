@@ -66,7 +66,7 @@ class PrefixHashes:
 
     def spans(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         apart = self._sums[:, end] + _MODULI - self._sums[:, begin]
-        first, second = apart % _MODULI * _DOWN.upto(self.length + 1)[:, begin] % _MODULI
+        first, second = apart * _DOWN.upto(self.length + 1)[:, begin] % _MODULI
         return first << np.uint64(31) | second
 
     def span(self, begin: int, end: int) -> int:
@@ -93,7 +93,10 @@ class PrefixHashes:
         if not self.length:
             return np.zeros(0, dtype=np.uint64)
         last = np.arange(1, self.length + SPAN)
-        hashes = mix(self.spans(np.maximum(last - SPAN, 0), np.minimum(last, self.length)))
+        begin, end = np.maximum(last - SPAN, 0), np.minimum(last, self.length)
+        # One prime will do: a chance meeting of two spans hardly moves an estimate.
+        sums, prime = self._sums[0], _MODULI[0]
+        hashes = mix((sums[end] + prime - sums[begin]) * _DOWN.upto(self.length + 1)[0, begin] % prime)
         few = 4 * KEPT
         smallest = np.unique(np.partition(hashes, few)[:few] if len(hashes) > few else hashes)
         if len(smallest) < KEPT and len(hashes) > few:  # very repetitive text
