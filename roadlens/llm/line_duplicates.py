@@ -1,4 +1,4 @@
-"""Fuzzy duplicate lines by MinHash, in DataFrame functions only.
+"""Fuzzy duplicate lines by MinHash.
 
 A line's set is its character shingles: LENGTH characters from every position of the line, or
 the whole of a shorter line.
@@ -9,7 +9,9 @@ distributed union-find, and the first line of each group, by document and place,
 Lines with the same text are one line until the end, so a line repeated in every document
 costs no more than a rare one.  In a band of many different lines, each is first compared with
 the two at its ends, which links most copies; then all lines of the band that are still in
-different groups are compared with each other, in blocks.
+different groups are compared with each other, in blocks, and each block names only the links
+that join groups.  Splitting, joining and grouping are DataFrame work; shingles are hashed and
+counted in numpy, a batch of lines at once.
 
 Defined results: a null text has no lines; blank lines are always kept; lines with equal
 shingles are linked; repeated rows are copies of each other; columns other than ``doc_id``
@@ -18,47 +20,75 @@ and ``text`` are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm import wordscan
+from roadlens.llm.near_duplicates import shared_counts
 from roadlens.llm.stages import connected, small_enough_to_broadcast, stored
 
 #: Characters of a shingle, values of a signature, and the similarity that links two lines.
-LENGTH, SIGNATURE, PERCENT = 9, 8, 80
+LENGTH, SIGNATURE, PERCENT = 9, 14, 80
+#: Neighbouring values of a signature that make a band.  Sets of up to SMALL shingles also use
+#: runs of two, which one shingle that differs cannot all break up.
+RUN, SMALL = 3, 5
 #: Bands of up to this many lines are compared in full at once, longer ones by their ends first.
 SHORT_BAND = 6
-#: Lines of a long band that one task compares with as many others.
-BLOCK = 500
+#: Lines of a long band that one task compares with as many others, and shingles they may hold
+#: on average together.
+BLOCK, BLOCK_SHINGLES = 500, 500_000
+#: Lines hashed in one go; their number takes the upper 16 bits of a sort key.
+SLICE_LINES = 1 << 16
 BROADCAST_IDS = 2_000_000
 
 
-
-def _windows(line: Column) -> Column:
-    """Hashes of the shingles of a line in their order, repeated ones included."""
-
-    # Two bytes for each character make any position of a long line equally quick to reach.
-    def of_bytes(data: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(data) - 2 * LENGTH + 2), F.lit(2))
-        return F.transform(starts, lambda i: F.xxhash64(F.substring(data, i, 2 * LENGTH)))
-
-    # A one-element array binds the bytes, so that they are made once for a line.
-    return F.get(F.transform(F.array(F.encode(line, "UTF-16BE")), of_bytes), 0)
-
-
-def _shingles(line: Column) -> Column:
-    """Hashes of the distinct shingles of a line, smallest first."""
-    return F.sort_array(F.array_distinct(_windows(line)))
-
-
-def _bands(shingles: Column) -> Column:
-    """Each two neighbouring values of the signature as one hash."""
-
-    def of_signature(values: Column) -> Column:
-        firsts = F.slice(values, 1, F.greatest(F.lit(1), F.size(values) - 1))
-        return F.transform(firsts, lambda value, i: F.xxhash64(value, F.get(values, i + 1)))
-
-    # A one-element array binds the signature, so that it is computed once for a line.
-    return F.get(F.transform(F.array(F.slice(shingles, 1, SIGNATURE)), of_signature), 0)
+def _distinct_shingles(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the distinct shingles of each line, smallest first, and where each line's begin."""
+    chars = np.flatnonzero((data & 0xC0) != 0x80)
+    first = np.searchsorted(chars, at)
+    line = np.repeat(np.arange(len(at) - 1), np.diff(first))
+    place, stop = np.arange(len(chars)), first[1:][line]
+    begins = np.flatnonzero((place + LENGTH <= stop) | (place == first[:-1][line]))
+    ends = np.append(chars, len(data))[np.minimum(begins + LENGTH, stop[begins])]
+    hashes = wordscan.span_hashes(data, chars[begins], ends)
+    keys = (line[begins].astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16))
+    keys.sort()
+    keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+    lines = np.arange(len(at), dtype=np.uint64)
+    return keys & np.uint64(2**48 - 1), np.searchsorted(keys >> np.uint64(48), lines)
+
+
+def _shingles(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The sets of a column of lines, slice by slice: first row, hashes, and where each set begins."""
+    data, at = wordscan.text_buffers(column)
+    first = 0
+    while first < len(at) - 1:
+        last = int(np.searchsorted(at, at[first] + wordscan.SLICE_BYTES, side="right")) - 1
+        last = min(max(last, first + 1), first + SLICE_LINES, len(at) - 1)
+        yield first, *_distinct_shingles(data[at[first] : at[last]], at[first : last + 1] - at[first])
+        first = last
+
+
+def shingle_sets(column: pa.Array) -> list[np.ndarray]:
+    """The sorted hashes of the distinct shingles of every line of a column."""
+    return [hashes[a:b] for _, hashes, begin in _shingles(column) for a, b in zip(begin[:-1], begin[1:], strict=True)]
+
+
+def _band_rows(batches):
+    for batch in batches:
+        for first, hashes, begin in _shingles(batch["line"]):
+            n = np.diff(begin)
+            line = np.repeat(np.arange(len(n)), n)
+            left = np.minimum(n, SIGNATURE)[line] - (np.arange(len(hashes)) - begin[:-1][line])
+            for run, largest in ((RUN, len(hashes)), (2, SMALL), (1, 1)):
+                at = np.flatnonzero((left >= run) & (n[line] <= largest))
+                bands = wordscan.shingle_hashes(hashes, run)[at] + np.uint64(run)
+                ids = batch["line_id"].take(pa.array(line[at] + first))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(n[line[at]], pa.int32()), pa.array(bands.view(np.int64))], ["line_id", "n", "band"])
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -76,39 +106,113 @@ def _texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
     return stored(lines.select("line_id", "line").join(ids, "line_id", "left_semi").dropDuplicates(["line_id"]), "compared-lines")
 
 
-def _alike(a: Column, b: Column, percent: int) -> Column:
+def _alike(shared, n_a, n_b, percent: int):
     """Whether sets of ``n_a`` and ``n_b`` shingles share at least ``percent`` of their union."""
-    return (100 + percent) * F.size(F.array_intersect(a, b)) >= percent * (F.col("n_a") + F.col("n_b"))
+    return (100 + percent) * shared >= percent * (n_a + n_b)
+
+
+def _confirmed(percent: int):
+    def run(batches):
+        for batch in batches:
+            keep = []
+            for a, b in zip(shingle_sets(batch["line_a"]), shingle_sets(batch["line_b"]), strict=True):
+                both = np.concatenate([a, b])
+                both.sort()
+                keep.append(bool(_alike(int((both[1:] == both[:-1]).sum()), len(a), len(b), percent)))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
+def _joining(pairs: np.ndarray) -> list[int]:
+    """Places of the pairs of groups that join what the pairs before them left apart."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    joining = []
+    for i, (a, b) in enumerate(pairs.tolist()):
+        a, b = root(a), root(b)
+        if a != b:
+            parent[a] = b
+            joining.append(i)
+    return joining
+
+
+def _links_of_blocks(percent: int):
+    """Links between different groups, inside each block of a band.
+
+    Rows of a block follow each other.  Lines of one side are compared with those of the other.
+    """
+
+    def of_block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        block = pa.Table.from_batches(parts).combine_chunks()
+        ids, group, side = (block[c].to_numpy() for c in ("line_id", "component", "side"))
+        links = np.zeros((0, 2), np.int64)
+        if 0 < side.sum() < len(side):
+            sets = [part for chunk in block["line"].chunks for part in shingle_sets(chunk)]
+            n = np.array([len(s) for s in sets])
+            i, j = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+            linked = _alike(shared_counts(sets)[np.ix_(i, j)], n[i][:, None], n[j][None, :], percent)
+            a, b = np.nonzero(linked & (group[i][:, None] != group[j][None, :]))
+            _, once = np.unique(np.stack([group[i[a]], group[j[b]]], axis=1), axis=0, return_index=True)
+            a, b = i[a[once]], j[b[once]]
+            keep = _joining(np.stack([group[a], group[b]], axis=1))
+            links = np.stack([ids[a[keep]], ids[b[keep]]], axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+
+    def run(batches):
+        held, now = [], None
+        for batch in batches:
+            keys = np.stack([batch[c].to_numpy() for c in ("band", "row", "column")], axis=1)
+            edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+            for begin, end in zip(edges[:-1], edges[1:], strict=True):
+                if begin == end:
+                    continue
+                if held and tuple(keys[begin]) != now:
+                    yield of_block(held)
+                    held = []
+                now = tuple(keys[begin])
+                held.append(batch.slice(begin, end - begin))
+        if held:
+            yield of_block(held)
+
+    return run
 
 
 def _links_across_groups(lines: DataFrame, banded: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between lines that share a long band and are in different groups so far."""
+    """Links that join groups which share a long band and are apart so far."""
     long = banded.groupBy("band").count().where(F.col("count") > SHORT_BAND).select("band")
     members = banded.select("band", "line_id", "n").join(long, "band").join(groups, "line_id", "left")
     members = stored(members.withColumn("component", F.coalesce("component", "line_id")), "long-bands")
-    sizes = members.groupBy("band", "component").count().groupBy("band")
-    sizes = sizes.agg(F.sum("count").alias("lines"), F.max(F.struct("count", "component")).alias("most")).where("lines > most.count")
+    sizes = members.groupBy("band", "component").agg(F.count("*").alias("count"), F.sum("n").alias("n")).groupBy("band")
+    sizes = sizes.agg(F.sum("count").alias("lines"), F.sum("n").alias("n"), F.max(F.struct("count", "component", "n")).alias("most"))
+
+    def blocks(count, n):
+        return F.ceil(F.greatest(count / BLOCK, n / BLOCK_SHINGLES)).cast("int")
+
     # Of two lines in different groups, one at least is outside the band's largest group.
-    sizes = sizes.select(
+    sizes = sizes.where("lines > most.count").select(
         "band",
         F.col("most.component").alias("largest"),
-        F.ceil((F.col("lines") - F.col("most.count")) / BLOCK).cast("int").alias("rows"),
-        F.ceil(F.col("lines") / BLOCK).cast("int").alias("columns"),
+        blocks(F.col("lines") - F.col("most.count"), F.col("n") - F.col("most.n")).alias("rows"),
+        blocks(F.col("lines"), F.col("n")).alias("columns"),
     )
-    members = stored(members.join(sizes, "band"), "groups-apart")
+    members = stored(members.drop("n").join(sizes, "band"), "groups-apart")
     members = members.join(_texts(lines, members.select("line_id").distinct()), "line_id")
 
-    def side(rows: DataFrame, own: str, other: str, name: str) -> DataFrame:
+    def side(rows: DataFrame, number: int, own: str, other: str) -> DataFrame:
         """Each line in its own block, once for every block of the other side."""
-        blocks = [F.pmod(F.xxhash64("line_id"), own).cast("int").alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)]
-        rows = rows.select("band", "line_id", "component", "n", "line", *blocks).repartition("band", "rows", "columns")
-        values = [F.col("line_id").alias(name), F.col("component").alias(f"part_{name}"), F.col("n").alias(f"n_{name}")]
-        return rows.select("band", "rows", "columns", *values, _windows(F.col("line")).alias(f"set_{name}"))
+        mine = F.pmod(F.xxhash64("line_id"), f"{own}s").cast("int").alias(own)
+        rows = rows.select("band", "line_id", "component", "line", mine, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other))
+        return rows.withColumn("side", F.lit(number))
 
-    outside = side(members.where("component <> largest"), "rows", "columns", "a")
-    pairs = outside.join(side(members, "columns", "rows", "b"), ["band", "rows", "columns"])
-    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return pairs.where((F.col("part_a") != F.col("part_b")) & near & _alike(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")
+    both = side(members.where("component <> largest"), 0, "row", "column").unionByName(side(members, 1, "column", "row"))
+    both = both.repartition("band", "row", "column").sortWithinPartitions("band", "row", "column")
+    return both.mapInArrow(_links_of_blocks(percent), "a long, b long")
 
 
 def duplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -117,10 +221,7 @@ def duplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Returns ``doc_id``, ``line_no`` (from 0), ``first_doc_id``, ``first_line_no``, ``kept``.
     """
     lines = _lines(docs)
-    # A one-element array keeps the shingles of a line from being computed twice.
-    once = F.transform(F.array(_shingles(F.col("line"))), lambda s: F.struct(F.size(s).alias("n"), _bands(s).alias("bands")))
-    banded = lines.select("line_id", F.inline(once)).select("line_id", "n", F.explode("bands").alias("band"))
-    banded = stored(banded, "bands")
+    banded = stored(lines.select("line_id", "line").mapInArrow(_band_rows, "line_id long, n int, band long"), "bands")
     # Copies of a line are merged before the shuffle, and most bands hold one line only.
     shared = banded.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high")
     shared = stored(shared, "shared-bands")
@@ -139,7 +240,7 @@ def duplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     compared = _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
     both = pairs.join(compared.toDF("a", "line_a"), "a").join(compared.toDF("b", "line_b"), "b")
-    links = stored(both.where(_alike(_windows(F.col("line_a")), _windows(F.col("line_b")), percent)).select("a", "b"), "line-links")
+    links = stored(both.mapInArrow(_confirmed(percent), "a long, b long"), "line-links")
 
     groups = stored(connected(links).toDF("line_id", "component"), "line-groups")
     more = stored(_links_across_groups(lines, banded, groups, percent), "line-links")

@@ -128,7 +128,7 @@ def _lists(column: pa.Array) -> list[np.ndarray]:
     return [values[at[i] : at[i + 1]].view(np.uint32) for i in range(len(at) - 1)]
 
 
-def _shared_counts(sketches: list[np.ndarray]) -> np.ndarray:
+def shared_counts(sketches: list[np.ndarray]) -> np.ndarray:
     """How many values each two sketches share."""
     owner = np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
     _, value, times = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
@@ -157,7 +157,7 @@ def _shared_counts(sketches: list[np.ndarray]) -> np.ndarray:
 
 def _apart_but_alike(part, side, n, sketches, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of two documents of different components whose sketches allow a link."""
-    shared = _shared_counts(sketches)
+    shared = shared_counts(sketches)
     full = n <= SKETCH
     if full.all():
         seen = n[:, None] + n[None, :] - shared

@@ -125,6 +125,13 @@ def _words(first: int, data: np.ndarray, text_at: np.ndarray, alphabet: Alphabet
     return Words(first, data, text_at, start, end, hashes, np.diff(at), at)
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each ``start`` up to its ``end``, as written."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(PLAIN.values[data] * _UP.upto(len(data)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _DOWN.upto(len(data) + 1)[start])
+
+
 def beginning_hashes(words: Words, alphabet: Alphabet, length: int) -> np.ndarray:
     """Hash of the first ``length`` bytes of every word; a shorter word counts as a whole."""
     sums = np.zeros(len(words.data) + 1, dtype=np.uint64)

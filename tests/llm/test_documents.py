@@ -154,6 +154,25 @@ def test_lines_that_only_begin_alike_all_stay(spark):
     assert by_id(line_duplicates.without_duplicate_lines(docs))[1]["text"].split("\n") == lines
 
 
+def test_line_groups_match_all_pairs(docs):
+    rows = docs.where("text is not null").select("doc_id", "text").collect()
+    places = {(r["doc_id"], i): line for r in rows for i, line in enumerate(r["text"].split("\n")) if line.strip(" ")}
+    lines = sorted(set(places.values()))
+    sets = [{line[i : i + 9] for i in range(max(1, len(line) - 8))} for line in lines]
+    group, holders = list(range(len(lines))), {}
+    for i, own in enumerate(sets):
+        shared = Counter(j for shingle in own for j in holders.get(shingle, ()))
+        for j in (j for j, n in shared.items() if 180 * n >= 80 * (len(own) + len(sets[j]))):
+            group = [group[i] if g == group[j] else g for g in group] if group[i] != group[j] else group
+        for shingle in own:
+            holders.setdefault(shingle, []).append(i)
+    number, first = {line: g for line, g in zip(lines, group, strict=True)}, {}
+    for place in sorted(places):
+        first.setdefault(number[places[place]], place)
+    found = {(r["doc_id"], r["line_no"]): (r["first_doc_id"], r["first_line_no"]) for r in line_duplicates.duplicate_lines(docs).collect()}
+    assert found == {place: first[number[line]] for place, line in places.items()}
+
+
 def test_near_copies_meet_among_many_lines_from_one_template(spark):
     draw = random.Random(5)
     letters = "abcdefghijklmnopqrstuvwxyz "
