@@ -41,8 +41,8 @@ SHORT_BAND = 6
 #: Lines of a long band that one task compares with as many others, and shingles they may hold
 #: on average together.
 BLOCK, BLOCK_SHINGLES = 500, 500_000
-#: Lines hashed in one go; their number takes the upper 16 bits of a sort key.
-SLICE_LINES = 1 << 16
+#: Lines and bytes hashed in one go; a line's number takes the upper 16 bits of a sort key.
+SLICE_LINES, SLICE_BYTES = 1 << 16, 200_000
 BROADCAST_IDS = 2_000_000
 
 
@@ -67,7 +67,7 @@ def _shingles(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data, at = wordscan.text_buffers(column)
     first = 0
     while first < len(at) - 1:
-        last = int(np.searchsorted(at, at[first] + wordscan.SLICE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(at, at[first] + SLICE_BYTES, side="right")) - 1
         last = min(max(last, first + 1), first + SLICE_LINES, len(at) - 1)
         yield first, *_distinct_shingles(data[at[first] : at[last]], at[first : last + 1] - at[first])
         first = last
@@ -82,11 +82,12 @@ def _band_rows(batches):
     for batch in batches:
         for first, hashes, begin in _shingles(batch["line"]):
             n = np.diff(begin)
-            line = np.repeat(np.arange(len(n)), n)
-            left = np.minimum(n, SIGNATURE)[line] - (np.arange(len(hashes)) - begin[:-1][line])
+            left = np.minimum(n, SIGNATURE)[:, None] - np.arange(SIGNATURE)
+            line, place = np.nonzero(left > 0)
+            left, signatures = left[line, place], hashes[begin[line] + place]
             for run, largest in ((RUN, len(hashes)), (2, SMALL), (1, 1)):
                 at = np.flatnonzero((left >= run) & (n[line] <= largest))
-                bands = wordscan.shingle_hashes(hashes, run)[at] + np.uint64(run)
+                bands = wordscan.shingle_hashes(signatures, run)[at] + np.uint64(run)
                 ids = batch["line_id"].take(pa.array(line[at] + first))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(n[line[at]], pa.int32()), pa.array(bands.view(np.int64))], ["line_id", "n", "band"])
 
