@@ -10,7 +10,7 @@ from roadlens.functions.parsing import CSV_HEADER
 from roadlens.operators import features as fe
 from roadlens.schema import TELEMETRY_SCHEMA
 from roadlens.sources import uploads
-from roadlens.sources.telemetry import read_csv_typed, read_table, read_telemetry, write_csv
+from roadlens.sources.telemetry import read_csv_inferred, read_csv_typed, read_table, read_telemetry, write_csv
 
 from . import oracle
 
@@ -147,6 +147,25 @@ def test_files_read_back_as_lines_and_ingest_once(spark, small_dir, scratch_dir)
     assert "date" in spark.read.parquet(table).columns
 
 
+def test_inferring_types_takes_no_task_for_each_file(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "many_small")
+    os.makedirs(root)
+    for i in range(60):
+        with open(os.path.join(root, f"{i}.csv"), "w") as fh:
+            fh.write(f"id,at,speed,name\n{i},2026-01-01 00:00:00,{i}.5,\n")
+    context = spark.sparkContext
+    context.setJobGroup("inferring", "types of many small files")
+    try:
+        got = read_csv_inferred(spark, root)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [t for _, t in got.dtypes] == ["int", "timestamp", "double", "string"]
+    assert sorted(r["speed"] for r in got.collect()) == [i + 0.5 for i in range(60)]
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("inferring") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 60
+
+
 def test_large_files_are_read_in_blocks(spark, scratch_dir):
     # Made-up lines; the second file has a byte-order mark and no final newline.
     want = [("a.csv", i + 1, f"line {i}" * (i % 4)) for i in range(500)] + [("b/c.csv", 1, "\ufeffx"), ("b/c.csv", 2, "y\r")]
