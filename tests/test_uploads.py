@@ -147,6 +147,23 @@ def test_files_read_back_as_lines_and_ingest_once(spark, small_dir, scratch_dir)
     assert "date" in spark.read.parquet(table).columns
 
 
+def test_uploads_are_read_once_for_both_tables(spark, scratch_dir):
+    # Made-up lines, every third of them no telemetry.
+    rows = [("a.csv", i + 1, "junk" if i % 3 == 0 else f"2026-01-01 00:00:{i:02d},V1" + "," * 10) for i in range(30)]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    lines = spark.createDataFrame(rows, uploads.LINES_SCHEMA).withColumn("line", counted.asNondeterministic()("line"))
+    table, quarantine = os.path.join(scratch_dir, "read_once"), os.path.join(scratch_dir, "read_once_rejected")
+    uploads.ingest_uploads(spark, lines, table, quarantine)
+    assert read.value == len(rows)
+    assert spark.read.parquet(table).count() == 20 and spark.read.parquet(quarantine).count() == 10
+
+
 def test_inferring_types_takes_no_task_for_each_file(spark, scratch_dir):
     root = os.path.join(scratch_dir, "many_small")
     os.makedirs(root)
