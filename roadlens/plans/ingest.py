@@ -79,5 +79,6 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     prefix = f"fleet_{lake.root.rpartition('/')[2]}_"
     catalog.create_tables(spark, lake, prefix)
     rows = read_telemetry(spark, data_dir).withColumn("date", F.to_date("timestamp"))
-    rows.write.insertInto(f"{prefix}telemetry", overwrite=True)
+    # Dealt out by date, so that no task sorts a whole block of input or writes to every date.
+    rows.hint("rebalance", "date").write.insertInto(f"{prefix}telemetry", overwrite=True)
     return spark.table(f"{prefix}telemetry")
