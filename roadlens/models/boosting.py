@@ -98,11 +98,22 @@ class BoostedTrees:
         return cls(np.array([r["start"] for r in rows[:classes]]), *parts)
 
 
+def quantile_cuts(data: DataFrame, inputs: list[str], max_bins: int) -> list[list[float]]:
+    """Cuts that deal the rows into at most ``max_bins`` intervals of each input, about equal in size."""
+    found = data.approxQuantile(inputs, [i / max_bins for i in range(1, max_bins)], 0.001)
+    return [sorted({c for c in cut if np.isfinite(c)}) or [0.0] for cut in found]
+
+
+def interval_stage(inputs: list[str], outputs: list[str], cuts: list[list[float]]) -> Bucketizer:
+    """Numbers the interval that each input falls in; a value equal to a cut is above it."""
+    edges = [[-np.inf, *map(float, c), np.inf] for c in cuts]
+    return Bucketizer(splitsArray=edges, inputCols=inputs, outputCols=outputs)
+
+
 def _weighted_cells(data: DataFrame, inputs: list[str], label: str, cuts: list[list[float]]) -> RDD:
     """Training rows counted by interval and class, as blocks of (codes by input, class ids, counts)."""
     names = [f"_c{i}" for i in range(len(inputs))]
-    edges = [[-np.inf, *c, np.inf] for c in cuts]
-    binned = Bucketizer(splitsArray=edges, inputCols=inputs, outputCols=names).transform(data)
+    binned = interval_stage(inputs, names, cuts).transform(data)
     kind = np.min_scalar_type(max(len(c) for c in cuts))
     keys = [*[F.col(c).cast("int").alias(c) for c in names], F.col(label).cast("int").alias("_y")]
     cells = binned.select(*keys).groupBy(*names, "_y").agg(F.count("*").cast("double").alias("_n"))
@@ -173,9 +184,7 @@ def _best_splits(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 def fit_trees(data: DataFrame, inputs: list[str], label: str, classes: int, boosting: BoostingSettings) -> BoostedTrees:
     """Boost trees on ``data``: numeric inputs without NULL or NaN, and class ids from 0 in ``label``."""
-    steps = [i / boosting.max_bins for i in range(1, boosting.max_bins)]
-    found = data.approxQuantile(inputs, steps, 0.001)
-    cuts = [sorted({c for c in cut if np.isfinite(c)}) or [0.0] for cut in found]
+    cuts = quantile_cuts(data, inputs, boosting.max_bins)
     bins, levels = max(len(c) for c in cuts) + 1, boosting.max_depth
     nodes = (1 << levels) - 1
 

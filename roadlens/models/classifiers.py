@@ -22,7 +22,7 @@ from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.models.boosting import BoostedTrees, fit_trees
+from roadlens.models.boosting import BoostedTrees, fit_trees, interval_stage, quantile_cuts
 from roadlens.models.evaluation import classification_report
 from roadlens.models.prep import holdout_flag, label_encoding, sample_per_label
 from roadlens.schema import ARCHETYPE_INPUTS, GROUP_KEYS, KEY_COLUMNS, STYLE_INPUTS, SURFACE_INPUTS
@@ -31,6 +31,9 @@ from roadlens.settings import BoostingSettings, DEFAULT_SPLIT, ForestSettings, S
 _FEATURES = "__features"
 _LABEL = "__label"
 _PRED = "__pred"
+_WEIGHT = "__weight"
+#: Most rows that one weighted row stands for, so that trees draw large groups of like rows in many parts.
+_ROWS_IN_ONE = 16
 
 
 def _filled_sql(c: str) -> str:
@@ -152,6 +155,38 @@ def indexed_matrix(
     return prep, PipelineModel(prep).transform(_indexed(df, label, classes)).select(_FEATURES, _LABEL, *(keep or []))
 
 
+def counted_matrix(
+    df: DataFrame,
+    label: str,
+    inputs: list[str],
+    classes: list[str],
+    scaling: dict[str, tuple[float, float]] | None = None,
+    max_bins: int = 32,
+) -> tuple[list, DataFrame]:
+    """Like ``indexed_matrix``, with inputs as intervals and like rows counted in ``_WEIGHT``.
+
+    A forest splits between intervals anyway, so rows that agree in all of them and in the
+    label are the same to it.  It keeps some numbers per tree for every row, which makes many
+    single rows costly.
+    """
+    filled, names = [f"__in_{c}" for c in inputs], [f"__bin_{c}" for c in inputs]
+    fill = _input_stage(inputs, scaling)
+    rows = PipelineModel([fill]).transform(_indexed(df, label, classes)).select(*filled, _LABEL)
+    intervals = interval_stage(filled, names, quantile_cuts(rows, filled, max_bins)).setHandleInvalid("keep")
+    counted = intervals.transform(rows).groupBy(*names, _LABEL).agg(F.count("*").alias("__n"))
+    parts = F.ceil(F.col("__n") / _ROWS_IN_ONE)
+    # Every task of a forest sums up all nodes for itself, so more tasks than cores only add sums.
+    # In a fixed order, so that a fit can be repeated.
+    weighted = (
+        counted.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+        .sortWithinPartitions(*names, _LABEL)
+        .withColumn(_WEIGHT, F.col("__n") / parts)
+        .withColumn("__part", F.explode(F.sequence(F.lit(1).cast("long"), parts)))
+    )
+    assembler = VectorAssembler(inputCols=names, outputCol=_FEATURES)
+    return [fill, intervals, assembler], assembler.transform(weighted).select(_FEATURES, _LABEL, _WEIGHT)
+
+
 def forest_estimator(forest: ForestSettings) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol=_FEATURES,
@@ -186,8 +221,12 @@ def fit_forest(
     forest: ForestSettings = ForestSettings(),
     split: SplitSettings = DEFAULT_SPLIT,
     standardize: bool = False,
+    count_like_rows: bool = False,
 ) -> Fitted:
-    """Fit a random forest on the training side of a reproducible split."""
+    """Fit a random forest on the training side of a reproducible split.
+
+    ``count_like_rows`` suits many rows of few inputs: see ``counted_matrix``.
+    """
     train, holdout = split_labelled(df, label, keys, split)
     fitted_on = train if forest.rows_per_label is None else sample_per_label(train, label, forest.rows_per_label, forest.seed)
     classes = label_classes(train, label)
@@ -199,10 +238,16 @@ def fit_forest(
         for c in inputs:
             sd = stats[f"s_{c}"] or 0.0
             scaling[c] = (float(stats[f"m_{c}"] or 0.0), float(sd) if sd != 0 else 1.0)
-    prep, data = indexed_matrix(fitted_on, label, inputs, classes, scaling)
+    estimator = forest_estimator(forest)
+    # A least number of rows in a node is counted in single rows.
+    if count_like_rows and forest.min_instances_per_node == 1:
+        prep, data = counted_matrix(fitted_on, label, inputs, classes, scaling, forest.max_bins)
+        estimator.setWeightCol(_WEIGHT)
+    else:
+        prep, data = indexed_matrix(fitted_on, label, inputs, classes, scaling)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rf = forest_estimator(forest).fit(data)
+        rf = estimator.fit(data)
     finally:
         data.unpersist()
     decode = IndexToString(inputCol=_PRED, outputCol=output, labels=classes)
@@ -237,7 +282,7 @@ def fit_archetype(features: DataFrame, forest: ForestSettings = ForestSettings()
 
 def fit_style(samples: DataFrame, forest: ForestSettings = ForestSettings(), split: SplitSettings = DEFAULT_SPLIT) -> Fitted:
     """Driving-style forest over standardised per-sample signals; split keyed on (vehicle, time)."""
-    return fit_forest(samples, "driving_style", STYLE_INPUTS, "predicted_style", KEY_COLUMNS, forest, split, standardize=True)
+    return fit_forest(samples, "driving_style", STYLE_INPUTS, "predicted_style", KEY_COLUMNS, forest, split, True, count_like_rows=True)
 
 
 def fit_surface(samples: DataFrame, boosting: BoostingSettings = BoostingSettings(), split: SplitSettings = DEFAULT_SPLIT) -> Fitted:

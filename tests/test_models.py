@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from roadlens.models import prep
 from roadlens.functions.numeric import zero_if_missing
-from roadlens.models.classifiers import LabelModel, fit_archetype, fit_style, fit_surface
+from roadlens.models.classifiers import LabelModel, counted_matrix, fit_archetype, fit_style, fit_surface
 from roadlens.models.evaluation import classification_report
 from roadlens.operators import features as fe
-from roadlens.schema import ARCHETYPE_INPUTS, GROUP_KEYS, TELEMETRY_COLUMNS
+from roadlens.schema import ARCHETYPE_INPUTS, GROUP_KEYS, STYLE_INPUTS, TELEMETRY_COLUMNS
 from roadlens.settings import BoostingSettings, ForestSettings
 from roadlens.sources.telemetry import read_telemetry
 
@@ -132,3 +132,18 @@ def test_style_forest_predicts_known_classes(spark, tiny_dir):
     holdout = fitted.holdout
     top = holdout.groupBy("driving_style").count().agg(F.max("count")).first()[0]
     assert rep["accuracy"].f1 >= top / holdout.count()
+
+
+def test_style_forest_counts_like_rows(spark):
+    # 4,000 samples of two kinds, told apart by speed: a forest needs one weighted row for each 16 of a kind.
+    samples = spark.range(4000).selectExpr(
+        "id % 4 = 0 as slow", *[f"if(id % 4 = 0, 10.0, 90.0) as {c}" for c in STYLE_INPUTS]
+    ).selectExpr("if(slow, 'eco', 'aggressive') as driving_style", *STYLE_INPUTS)
+    _, data = counted_matrix(samples, "driving_style", STYLE_INPUTS, ["aggressive", "eco"])
+    got = {r["__label"]: (r["rows"], r["all"]) for r in data.groupBy("__label").agg(F.count("*").alias("rows"), F.sum("__weight").alias("all")).collect()}
+    assert got[0.0] == (188, pytest.approx(3000)) and got[1.0] == (63, pytest.approx(1000))
+
+    keyed = samples.selectExpr("uuid() as vehicle_id", "timestamp_ntz'2026-01-01' as timestamp", "*")
+    model = fit_style(keyed, ForestSettings(num_trees=5)).model
+    assert model.pipeline.stages[-2].getWeightCol() == "__weight"
+    assert model.transform(samples).where("predicted_style <> driving_style").count() == 0
