@@ -98,10 +98,18 @@ class BoostedTrees:
         return cls(np.array([r["start"] for r in rows[:classes]]), *parts)
 
 
-def quantile_cuts(data: DataFrame, inputs: list[str], max_bins: int) -> list[list[float]]:
-    """Cuts that deal the rows into at most ``max_bins`` intervals of each input, about equal in size."""
-    found = data.approxQuantile(inputs, [i / max_bins for i in range(1, max_bins)], 0.001)
-    return [sorted({c for c in cut if np.isfinite(c)}) or [0.0] for cut in found]
+def quantile_cuts(data: DataFrame, inputs: list[str], max_bins: int, single_values: bool = False) -> list[list[float]]:
+    """Cuts that deal the rows into at most ``max_bins`` intervals of each input, about equal in size.
+
+    With ``single_values`` a value that fills more than an interval by itself, such as 0 for
+    brakes at rest, is cut off on both sides.
+    """
+    cuts = []
+    for found in data.approxQuantile(inputs, [i / max_bins for i in range(1, max_bins)], 0.001):
+        finite = [c for c in found if np.isfinite(c)]
+        above = {float(np.nextafter(c, np.inf)) for c in finite if single_values and finite.count(c) > 1}
+        cuts.append(sorted(above.union(finite)) or [0.0])
+    return cuts
 
 
 def interval_stage(inputs: list[str], outputs: list[str], cuts: list[list[float]]) -> Bucketizer:

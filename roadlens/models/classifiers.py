@@ -172,7 +172,7 @@ def counted_matrix(
     filled, names = [f"__in_{c}" for c in inputs], [f"__bin_{c}" for c in inputs]
     fill = _input_stage(inputs, scaling)
     rows = PipelineModel([fill]).transform(_indexed(df, label, classes)).select(*filled, _LABEL)
-    intervals = interval_stage(filled, names, quantile_cuts(rows, filled, max_bins)).setHandleInvalid("keep")
+    intervals = interval_stage(filled, names, quantile_cuts(rows, filled, max_bins, single_values=True)).setHandleInvalid("keep")
     counted = intervals.transform(rows).groupBy(*names, _LABEL).agg(F.count("*").alias("__n"))
     parts = F.ceil(F.col("__n") / _ROWS_IN_ONE)
     # Every task of a forest sums up all nodes for itself, so more tasks than cores only add sums.

@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from roadlens.models.boosting import BoostedTrees, fit_trees
+from roadlens.models.boosting import BoostedTrees, fit_trees, quantile_cuts
 from roadlens.settings import BoostingSettings
 
 
@@ -30,3 +30,9 @@ def test_more_classes_take_no_more_jobs(spark):
         return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before
 
     assert jobs(12) == jobs(2)
+
+
+def test_frequent_value_has_an_interval_of_its_own(spark):
+    rows = spark.range(200).selectExpr("double(greatest(id - 100, 0)) as x")  # 101 zeros, then 1 to 99
+    (cuts,) = quantile_cuts(rows, ["x"], 8, single_values=True)
+    assert cuts[0] == 0 and 0 < cuts[1] < 1 and len(cuts) < 8
