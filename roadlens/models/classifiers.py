@@ -18,13 +18,14 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, IndexToString, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.models.boosting import BoostedTrees, fit_trees, interval_stage, quantile_cuts
 from roadlens.models.evaluation import classification_report
 from roadlens.models.prep import holdout_flag, label_encoding, sample_per_label
+from roadlens.models.voting import VotingForest
 from roadlens.schema import ARCHETYPE_INPUTS, GROUP_KEYS, KEY_COLUMNS, STYLE_INPUTS, SURFACE_INPUTS
 from roadlens.settings import BoostingSettings, DEFAULT_SPLIT, ForestSettings, SplitSettings
 
@@ -71,9 +72,16 @@ class LabelModel:
     kind: str  # "forest" or "boosting"
     inputs: list[str]
     trees: BoostedTrees | None = None
+    votes: VotingForest | None = None  # of a saved forest over intervals; predicts the same, but faster
 
     def transform(self, df: DataFrame, probabilities: bool = False) -> DataFrame:
         """Add the predicted label as ``self.output`` (and ``probabilities`` for boosting)."""
+        if self.votes is not None:
+            fill, intervals, *_ = self.pipeline.stages
+            out = PipelineModel([fill, intervals]).transform(df)
+            names = F.array(*[F.lit(c) for c in self.classes])
+            out = out.withColumn(self.output, F.element_at(names, self.votes.column(intervals.getOutputCols()) + 1))
+            return out.drop(*_helper_columns(out))
         out = self.pipeline.transform(df)
         if self.kind == "boosting":
             names = F.array(*[F.lit(c) for c in self.classes])
@@ -98,6 +106,7 @@ class LabelModel:
         # The active session is per thread; fits may run in worker threads.
         spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        self.votes = _votes(spark, f"{path}/pipeline", self.pipeline)
         if self.trees is not None:
             self.trees.save(spark, f"{path}/trees")
         meta = [(i, c, self.label, self.output, self.kind, ",".join(self.inputs)) for i, c in enumerate(self.classes)]
@@ -109,17 +118,28 @@ class LabelModel:
     def load(cls, spark: SparkSession, path: str) -> LabelModel:
         meta = spark.read.parquet(f"{path}/labels").orderBy("class_id").collect()
         first = meta[0]
+        pipeline = PipelineModel.load(f"{path}/pipeline")
         return cls(
-            pipeline=PipelineModel.load(f"{path}/pipeline"),
+            pipeline=pipeline,
             classes=[r["value"] for r in meta],
             label=first["label"],
             output=first["output"],
             kind=first["kind"],
             inputs=first["inputs"].split(","),
             trees=BoostedTrees.load(spark, f"{path}/trees") if first["kind"] == "boosting" else None,
+            votes=_votes(spark, f"{path}/pipeline", pipeline),
         )
 
 
+def _votes(spark: SparkSession, path: str, pipeline: PipelineModel) -> VotingForest | None:
+    """The forest of a pipeline saved at ``path`` as tables, if its inputs are interval numbers."""
+    for intervals in pipeline.stages:
+        if isinstance(intervals, Bucketizer):
+            most = max(len(edges) for edges in intervals.getSplitsArray())
+            return VotingForest.read(spark, f"{path}/stages/*_{pipeline.stages[-2].uid}", most)
+    return None
+
+
 @dataclass
 class Fitted:
     model: LabelModel

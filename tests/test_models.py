@@ -147,3 +147,17 @@ def test_style_forest_counts_like_rows(spark):
     model = fit_style(keyed, ForestSettings(num_trees=5)).model
     assert model.pipeline.stages[-2].getWeightCol() == "__weight"
     assert model.transform(samples).where("predicted_style <> driving_style").count() == 0
+
+
+def test_saved_style_forest_votes_as_spark_does(spark, tiny_dir, scratch_dir):
+    samples = read_telemetry(spark, tiny_dir)
+    gaps = samples.limit(50).withColumn("speed_kmh", F.lit(None).cast("double")).withColumn("braking_force", F.lit(float("nan")))
+    samples = samples.unionByName(gaps)
+    model = fit_style(samples, ForestSettings(num_trees=7)).model
+    by_spark = model.transform(samples)
+    model.save(f"{scratch_dir}/voting_style")
+    for saved in (model, LabelModel.load(spark, f"{scratch_dir}/voting_style")):
+        assert saved.votes is not None and len(saved.votes.trees) == 7
+        by_table = saved.transform(samples)
+        assert by_table.columns == by_spark.columns
+        assert by_table.exceptAll(by_spark).isEmpty() and by_spark.exceptAll(by_table).isEmpty()
