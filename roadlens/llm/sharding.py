@@ -49,15 +49,21 @@ def interleaved_shards(docs: DataFrame, shards: int = 40, seed: int = 11) -> Dat
     """
     docs = docs.drop("shard", "slot")
     buckets = max(1, docs.count() // RANKED_TOGETHER)
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    content = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    rows = docs.select(whole.alias("document"), F.col("source").alias("_source"), content.alias("_content"))
-    rows = rows.withColumn("_number", F.pmod(F.xxhash64(F.lit(seed), "document.doc_id", F.when(F.col("document.doc_id").isNull(), F.col("_content"))), F.lit(2**52)))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    content = F.xxhash64(*columns)
+    number = F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), content)), F.lit(2**52))
+    keys = [number.alias("_number"), content.alias("_content")]
+
+    # Places are found without the texts, which then cross the network once.
+    rows = docs.select(F.col("source").alias("_source"), *keys)
     rows = _numbered(rows, ["_source"], F.floor(F.col("_number") / 2**52 * buckets), ["_number", "_content"], "_rank")
     rows = rows.withColumn("_share", (F.col("_rank") - 0.5) / F.col("_rank_of"))
     rows = _numbered(rows, [], F.floor(F.col("_share") * buckets), ["_share", "_source", "_number", "_content"], "_position")
     shard = F.floor((F.col("_position") - 1) * shards / F.col("_position_of"))
-    first = F.ceil(F.col("shard") * F.col("_position_of") / shards)
-    return rows.withColumn("shard", shard.cast("int")).select(
-        "document.*", "shard", (F.col("_position") - 1 - first).cast("long").alias("slot")
-    )
+    first = F.ceil(F.col("_shard") * F.col("_position_of") / shards)
+    rows = rows.withColumn("_shard", shard.cast("int")).withColumn("_slot", (F.col("_position") - 1 - first).cast("long"))
+
+    # Equal rows are sent as one, and each of their places takes it.
+    documents = docs.select(F.struct(*columns).alias("document"), *keys).dropDuplicates(["_number", "_content"])
+    placed = rows.select("_number", "_content", "_shard", "_slot").join(documents, ["_number", "_content"])
+    return placed.select("document.*", F.col("_shard").alias("shard"), F.col("_slot").alias("slot"))

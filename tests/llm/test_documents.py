@@ -209,6 +209,14 @@ def test_shards_are_equal_in_rows_and_sources(spark):
     assert max(of_a.values()) - min(of_a.values()) <= 2
 
 
+def test_sharding_sends_texts_over_the_network_once(spark):
+    docs = spark.createDataFrame([(i, "t", "a") for i in range(100)], "doc_id long, text string, source string")
+    execution = sharding.interleaved_shards(docs, 8)._jdf.queryExecution()
+    plan = execution.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    sent = re.findall(r"\) Exchange *\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len(sent) > 3 and sum("document#" in columns or "first#" in columns for columns in sent) == 1
+
+
 @pytest.mark.parametrize(
     "work",
     [
