@@ -284,14 +284,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sketches = stored(docs.mapInArrow(_sketches(shingle_words), schema), "sketches")
     # Equal sets are one document from here on, so exact copies cost nothing.
     content = sketches.where("n > 0 and id is not null").groupBy("content").agg(F.min("id").alias("first"))
-    distinct = sketches.join(content, "content").where("id = first").dropDuplicates(["id"])
+    # An id that names several texts stands for one of them.  Sketches are wide and cross the network once.
+    chosen = content.groupBy("first").agg(F.min("content").alias("content"))
+    distinct = sketches.join(chosen, "content").where("id = first").dropDuplicates(["content"])
     distinct = stored(distinct.select("id", "n", "sketch", "keys"), "distinct-sets")
 
-    listed = distinct.select("id", F.explode(F.array_distinct("keys")).alias("key"))
-    lists = listed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("length")).where("length > 1")
+    listed = distinct.select("id", "n", F.explode(F.array_distinct("keys")).alias("key"))
+    lists = listed.groupBy("key").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("length")).where("length > 1")
     listed = stored(listed.join(lists, "key"), "lists")
-    # Most groups gather around the first documents of their lists.
-    pairs = listed.select(F.col("first").alias("a"), F.col("id").alias("b")).where("a < b").distinct()
+    # Most groups gather around the first documents of their lists.  Sets of too different size cannot be linked.
+    alike = 100 * F.least("n", "first.n") >= percent * F.greatest("n", "first.n")
+    pairs = listed.where(alike).select(F.col("first.id").alias("a"), F.col("id").alias("b")).where("a < b").distinct()
     a, b = (distinct.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
     near = pairs.join(a, "a").join(b, "b").mapInArrow(_pairs_allowed(percent), "a long, b long")
     tested = stored(_smallest_partners(near.withColumn("more", F.lit(True)), 1), "pairs")
